@@ -15,9 +15,15 @@ from pyspark.sql import SparkSession
 
 # Settings a lead job wants on any cluster: adaptive execution re-plans joins
 # and coalesces small shuffle partitions at run time, skewed join partitions
-# are split, and zone-less timestamps stay zone-less.
+# are split, and zone-less timestamps stay zone-less. Joins are broadcast
+# only on sizes measured at run time (a finished shuffle stage), never on a
+# file-size estimate made before reading, so a table that grows with the
+# data cannot be broadcast by accident; the fixed lookups are broadcast
+# explicitly after a row-count check.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
