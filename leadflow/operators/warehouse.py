@@ -74,6 +74,16 @@ def assign_lead_ids(batch: DataFrame, target: DataFrame, key: str = "Email", bas
     return ranks.select(key, (F.lit(start) + F.col("rank")).cast("bigint").alias("LeadID"))
 
 
+def _with_new_ids(batch: DataFrame, new_ids: DataFrame, key: str) -> DataFrame:
+    """The batch keyed by its match key, with the new id of each new row.
+
+    Both joins that follow use the match key, so the batch is shuffled once
+    and the target join reuses that partitioning.
+    """
+    ids = new_ids.select(match_key(key).alias("_k"), "LeadID")
+    return batch.withColumn("_k", match_key(key)).join(ids, "_k", "left")
+
+
 def _changed(t: str, b: str, columns: list[str]) -> Column:
     diffs = [~F.col(f"{t}.{c}").eqNullSafe(F.col(f"{b}.{c}")) for c in columns]
     result = diffs[0]
@@ -104,9 +114,7 @@ def merge_batch(
     """
     loaded = list(loaded or LOADED_COLUMNS)
     t = target.select(match_key(key).alias("_k"), F.struct(*TARGET_COLUMNS).alias("t"))
-    b = batch.join(new_ids, key, "left").select(
-        match_key(key).alias("_k"), F.struct(key, "LeadID", *loaded).alias("b")
-    )
+    b = _with_new_ids(batch, new_ids, key).select("_k", F.struct(key, "LeadID", *loaded).alias("b"))
     joined = t.join(b, "_k", "full")
     in_t, in_b = F.col("t").isNotNull(), F.col("b").isNotNull()
 
@@ -142,9 +150,7 @@ def upsert_preview(
     """Per batch row: insert, update or unchanged, with the id it will have."""
     loaded = list(loaded or LOADED_COLUMNS)
     t = target.select(match_key(key).alias("_k"), F.struct("LeadID", *loaded).alias("t"))
-    b = batch.join(new_ids, key, "left").select(
-        match_key(key).alias("_k"), F.struct(key, "LeadID", *loaded).alias("b")
-    )
+    b = _with_new_ids(batch, new_ids, key).select("_k", F.struct(key, "LeadID", *loaded).alias("b"))
     joined = b.join(t, "_k", "left")
     in_t = F.col("t").isNotNull()
     action = F.when(in_t, F.when(_changed("t", "b", loaded), F.lit("update")).otherwise(F.lit("unchanged"))).otherwise(

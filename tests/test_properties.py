@@ -79,3 +79,27 @@ def test_unify_plan_stays_in_the_jvm(spark, data_root):
 
     plan = J.unify_leads(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_sketch_estimates_are_within_bounds(spark, data_root):
+    from leadflow.plans import table_jobs as J
+
+    folder = f"{data_root}/sf0.01"
+    exact = J.source_overlap_counts(spark, folder).first()
+    approx = J.approx_source_overlap(spark, folder).first()
+    total = exact.in_both + exact.crm_only + exact.erp_only
+    for name in ("in_both", "crm_only", "erp_only"):
+        allowed = max(0.05 * exact[name], 0.005 * total)
+        assert abs(approx[name] - exact[name]) <= allowed
+    sizes = {r.source: r.distinct_emails for r in J.approx_distinct_emails(spark, folder).collect()}
+    assert abs(sizes["Salesforce"] - (exact.in_both + exact.crm_only)) <= 0.05 * (exact.in_both + exact.crm_only)
+    assert abs(sizes["ERP"] - (exact.in_both + exact.erp_only)) <= 0.05 * (exact.in_both + exact.erp_only)
+
+
+def test_harmonized_source_names(spark):
+    from leadflow.operators.standardize import harmonize_source
+    from leadflow.schemas import ERP_TO_LEAD
+
+    df = spark.createDataFrame([(1, "x@y", "Ann", "555", "Main 1", "Extra")], "CustomerID long, EMAILADDRESS string, FirstName string, PhoneNumber string, AddressLine1 string, Note string")
+    out = harmonize_source(df, ERP_TO_LEAD)
+    assert out.columns == ["CustomerID", "Email", "FirstName", "Phone", "Address", "Note"]
