@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from leadflow.plans.extract import crm_contact_extract, erp_customer_profile, profile_completeness
 from leadflow.plans.load import LoadResult, load_leads
 from leadflow.plans.unify import unify_leads
-from leadflow.plans.validate import validate_leads
+from leadflow.plans.validate import enforce, validate_leads
 from leadflow.session import new_work_path
 from leadflow.sources.leads_table import LeadsTable
 from leadflow.sources.tables import ErpTables
@@ -50,12 +50,14 @@ def run_leads_job(
     as_of: dt.datetime | None = None,
     run_folder: str | None = None,
     before_replace=None,
+    fail_on: tuple[str, ...] = (),
 ) -> JobOutputs:
     """Run extract, unify, report and load once; return the run's outputs.
 
     ``as_of`` defaults to the current time, read once. Rows of the sources
-    whose email is blank are written to ``rejected`` (the quarantine); the
-    report never blocks the load.
+    whose email is blank are written to ``rejected`` (the quarantine). The
+    report never blocks the load unless ``fail_on`` names checks that must
+    find nothing (see ``leadflow.plans.validate.enforce``).
     """
     spark = pages.sparkSession
     as_of = (as_of or dt.datetime.now()).replace(microsecond=0, tzinfo=None)
@@ -74,6 +76,7 @@ def run_leads_job(
     leads = spark.read.parquet(f"{run_folder}/leads")
     unified.overlap().write.parquet(f"{run_folder}/overlap")
     validate_leads(leads).write.parquet(f"{run_folder}/quality_report")
+    enforce(spark.read.parquet(f"{run_folder}/quality_report"), fail_on)
 
     result = load_leads(leads, table, records_skipped=skipped, before_replace=before_replace)
     result.statistics.write.parquet(f"{run_folder}/load_statistics")

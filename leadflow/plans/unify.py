@@ -10,6 +10,7 @@ column expressions over the joined row.
 from __future__ import annotations
 
 import datetime as dt
+import warnings
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -27,7 +28,9 @@ from leadflow.operators.matching import (
     source_id,
     survive_field,
 )
+from leadflow.operators.standardize import resolve_email_column
 from leadflow.schemas import (
+    CRM_CONTACT_SCHEMA,
     CRM_FLAG,
     CRM_RECORD_FIELDS,
     CRM_TO_LEAD,
@@ -35,6 +38,7 @@ from leadflow.schemas import (
     ERP_TO_LEAD,
     LEAD_FIELDS,
     PROFILE_COLUMNS,
+    PROFILE_SCHEMA,
     SOURCE_BOTH,
     SOURCE_CRM,
     SOURCE_ERP,
@@ -122,6 +126,30 @@ class Unified:
         return overlap_counts(self.presence, "crm", "erp")
 
 
+def usable_sources(crm: DataFrame, erp: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sources with their email column under the name the job expects.
+
+    The email column is found by name ignoring case (``email`` in the CRM,
+    ``email`` or ``emailaddress`` in the ERP). A source without one cannot
+    be matched; it is replaced by an empty source with a warning, so the
+    other source still runs through the normal path.
+    """
+    spark = crm.sparkSession
+    crm_email = resolve_email_column(crm, ("email",))
+    erp_email = resolve_email_column(erp, ("email", "emailaddress"))
+    if crm_email is None:
+        warnings.warn("CRM source has no email column; unifying the ERP source alone", stacklevel=2)
+        crm = spark.createDataFrame([], CRM_CONTACT_SCHEMA)
+    elif crm_email != "Email":
+        crm = crm.withColumnRenamed(crm_email, "Email")
+    if erp_email is None:
+        warnings.warn("ERP source has no email column; unifying the CRM source alone", stacklevel=2)
+        erp = spark.createDataFrame([], PROFILE_SCHEMA)
+    elif erp_email != "EmailAddress":
+        erp = erp.withColumnRenamed(erp_email, "EmailAddress")
+    return crm, erp
+
+
 def unify_leads(
     crm: DataFrame,
     erp: DataFrame,
@@ -138,8 +166,10 @@ def unify_leads(
     the CRM Id, else 'ERP-' plus a non-zero CustomerID. With
     ``normalize_secondary=False`` ERP emails are matched as stored, as the
     original job did. ``opted_out_emails`` (column ``Email``, normalised)
-    removes those emails from the result whichever source has them.
+    removes those emails from the result whichever source has them. A
+    source without an email column counts as empty.
     """
+    crm, erp = usable_sources(crm, erp)
     crm_kept, crm_rejected = keyed_crm(crm, True)
     erp_kept, erp_rejected = keyed_erp(erp, normalize_secondary)
 

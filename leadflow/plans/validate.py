@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,31 @@ def _row(check: str, subject, count) -> F.Column:
     )
 
 
+def _first_containing(df: DataFrame, *parts: str) -> str | None:
+    for part in parts:
+        for column in df.columns:
+            if part in column.lower():
+                return column
+    return None
+
+
+class QualityCheckFailed(Exception):
+    """Raised only when the caller asked a finding to block the job."""
+
+
+def enforce(report: DataFrame, fail_on: tuple[str, ...]) -> None:
+    """Raise ``QualityCheckFailed`` when any listed check has a non-zero count.
+
+    The report never blocks on its own; ``fail_on`` is the caller's opt-in,
+    e.g. ``("inconsistent", "duplicate_email")``.
+    """
+    if not fail_on:
+        return
+    found = report.filter(F.col("check").isin(list(fail_on)) & (F.col("count") > 0)).take(5)
+    if found:
+        raise QualityCheckFailed(f"quality checks failed: {[r.asDict() for r in found]}")
+
+
 def validate_leads(leads: DataFrame, key: str | None = None) -> DataFrame:
     """One row per (check, subject): source shares, flag breakdown, duplicate
     measures, repeated emails, missing critical fields, inconsistent labels
@@ -34,16 +61,26 @@ def validate_leads(leads: DataFrame, key: str | None = None) -> DataFrame:
     key = key or resolve_email_column(leads, ("email",), "mail")
     if key is None:
         return leads.sparkSession.createDataFrame([("verdict", "failed", 0, None)], REPORT_SCHEMA)
-    a = to_flag(CRM_FLAG, leads.schema[CRM_FLAG].dataType)
-    b = to_flag(ERP_FLAG, leads.schema[ERP_FLAG].dataType)
+    crm_flag = CRM_FLAG if CRM_FLAG in leads.columns else _first_containing(leads, "salesforce")
+    erp_flag = ERP_FLAG if ERP_FLAG in leads.columns else _first_containing(leads, "saleslt", "erp")
+    if crm_flag is None or erp_flag is None:
+        warnings.warn("a source flag column is missing; it is read as NULL on every lead", stacklevel=2)
+        leads = leads.withColumns(
+            {name: F.lit(None).cast("boolean") for name, found in ((CRM_FLAG, crm_flag), (ERP_FLAG, erp_flag)) if found is None}
+        )
+        crm_flag, erp_flag = crm_flag or CRM_FLAG, erp_flag or ERP_FLAG
+    if "Source" not in leads.columns:
+        leads = leads.withColumn("Source", F.lit(None).cast("string"))
+    a = to_flag(crm_flag, leads.schema[crm_flag].dataType)
+    b = to_flag(erp_flag, leads.schema[erp_flag].dataType)
     scalars = leads.agg(
         F.count_if(a & b).alias("both"),
         F.count_if(a & ~b).alias("crm_only"),
         F.count_if(~a & b).alias("erp_only"),
         F.count_if(F.col(key).isNull()).alias("m_email"),
-        F.count_if(F.col(CRM_FLAG).isNull()).alias("m_crm"),
-        F.count_if(F.col(ERP_FLAG).isNull()).alias("m_erp"),
-        F.count_if(inconsistent_flags_condition(leads, CRM_FLAG, ERP_FLAG, "Source")).alias("inconsistent"),
+        F.count_if(F.col(crm_flag).isNull()).alias("m_crm"),
+        F.count_if(F.col(erp_flag).isNull()).alias("m_erp"),
+        F.count_if(inconsistent_flags_condition(leads, crm_flag, erp_flag, "Source")).alias("inconsistent"),
     ).select(
         F.inline(
             F.array(

@@ -180,3 +180,27 @@ def test_validation_report(spark):
     assert report[("inconsistent", "Source")][0] == 2
     assert report[("verdict", "passed")][0] == 1
     assert opt_out_violations(df).first()[0] == 1
+
+
+def test_source_without_email_column_counts_as_empty(spark, sources):
+    crm, erp = sources
+    with pytest.warns(UserWarning):
+        leads = unify_leads(crm, erp.withColumnRenamed("EmailAddress", "Contact"), AS_OF).leads
+    assert {r.Source for r in leads.collect()} == {"Salesforce"}
+    assert leads.count() == 5
+    with pytest.warns(UserWarning):
+        leads = unify_leads(crm.drop("Email"), erp.withColumnRenamed("EmailAddress", "EMAIL"), AS_OF).leads
+    assert {r.Source for r in leads.collect()} == {"ERP"}
+
+
+def test_quality_gate_is_opt_in(spark):
+    from leadflow.plans.validate import QualityCheckFailed, enforce
+
+    rows = [("a@x", True, True, "ERP"), ("a@x", True, False, "Salesforce")]
+    report = validate_leads(spark.createDataFrame(rows, "Email string, isSalesforce boolean, isSalesLT boolean, Source string"))
+    enforce(report, ())
+    with pytest.raises(QualityCheckFailed):
+        enforce(report, ("inconsistent",))
+    no_flags = validate_leads(spark.createDataFrame([("a@x",)], "Email string"))
+    counts = {(r.check, r.subject): r["count"] for r in no_flags.collect()}
+    assert counts[("missing", "isSalesforce")] == 1 and counts[("verdict", "passed")] == 1
