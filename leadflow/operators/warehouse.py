@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from leadflow.schemas import LOADED_COLUMNS, TARGET_COLUMNS
-from leadflow.session import checkpoint_dir
+from leadflow.session import materialize
 
 
 def match_key(column: str = "Email") -> Column:
@@ -26,19 +26,20 @@ def dense_rank_by_key(df: DataFrame, key: str) -> DataFrame:
     range-partitioned and sorted by Spark, each row's position inside its
     sorted partition is read off ``monotonically_increasing_id``, and the
     partition sizes (one row per partition, a bounded broadcast) give each
-    partition's offset. The tagged rows are checkpointed to the shared
-    folder first, so the range bounds and positions are computed exactly
-    once and survive executor loss. The result does not depend on the
+    partition's offset. The tagged rows are written to the shared folder
+    first, so the range bounds and positions are computed exactly once and
+    survive executor loss. The result does not depend on the
     number of partitions.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
     ordered = df.select(key).distinct().orderBy(F.asc(key))
-    tagged = ordered.select(
-        key,
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_mid"),
-    ).checkpoint(eager=True)
+    tagged = materialize(
+        ordered.select(
+            key,
+            F.spark_partition_id().alias("_part"),
+            F.monotonically_increasing_id().alias("_mid"),
+        ),
+        "ranked-keys",
+    )
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))

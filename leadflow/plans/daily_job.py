@@ -2,10 +2,11 @@
 
 Extract CRM contacts and the ERP profile, unify them, write the quality
 report, upsert the Leads target and write the load statistics. One ``as_of``
-is computed once and used by every step. The unified leads are written once
-to the run's folder and read back, so the report and the load read the same
-materialised rows instead of recomputing the joins, and a lost executor
-costs a re-read rather than a recomputation of the whole lineage.
+is computed once and used by every step. The ERP profile and the unified leads
+are each written once to the run's folder and read back, so the side
+outputs, the report and the load read the same materialised rows instead of
+recomputing the joins, and a lost executor costs a re-read rather than a
+recomputation of the whole lineage.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ class JobOutputs:
         return self.load.target
 
     def read(self, name: str) -> DataFrame:
-        """A side output of the run: leads, rejected, quality_report,
+        """A side output of the run: profile, leads, rejected, quality_report,
         profile_completeness, overlap or load_statistics."""
         spark = self.load.target.sparkSession
         return spark.read.parquet(f"{self.run_folder}/{name}")
@@ -64,7 +65,10 @@ def run_leads_job(
     run_folder = run_folder or new_work_path(spark, "leads-run")
 
     contacts = crm_contact_extract(pages)
-    profile = erp_customer_profile(erp, as_of)
+    # The profile (ten joins and a grouping) feeds four outputs; it is
+    # written once and every later step reads the written rows.
+    erp_customer_profile(erp, as_of).write.parquet(f"{run_folder}/profile")
+    profile = spark.read.parquet(f"{run_folder}/profile")
     profile_completeness(profile).write.parquet(f"{run_folder}/profile_completeness")
     unified = unify_leads(contacts, profile, as_of)
 

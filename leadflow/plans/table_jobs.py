@@ -39,7 +39,7 @@ from leadflow.schemas import (
     SOURCE_ERP,
     TAGGED_COLUMNS,
 )
-from leadflow.session import new_work_path
+from leadflow.session import materialize, new_work_path
 from leadflow.sources.crm import contact_records, page_records, read_crm_pages
 from leadflow.sources.leads_table import LeadsTable
 from leadflow.sources.tables import ErpTables, read_table, source_or_empty
@@ -381,8 +381,15 @@ def upsert_preview(spark: SparkSession, folder: str) -> DataFrame:
     return preview(target, batch, assign_ids(batch, target, base=max_lead_id(target)))
 
 
+def _materialized_unified(spark, folder) -> U.Unified:
+    """Unification over a written profile, for jobs that read it twice
+    (the rejected count and the load)."""
+    profile = materialize(_profile(spark, folder), "erp-profile")
+    return U.unify_leads(_contacts(spark, folder), profile, RUN_AS_OF)
+
+
 def _load(spark, folder, preserve=()):
-    unified = _unified(spark, folder)
+    unified = _materialized_unified(spark, folder)
     skipped = unified.rejected.count()
     table = _table_from_folder(spark, folder)
     return load_into(unified.leads, table, records_skipped=skipped, preserve=preserve)
@@ -405,7 +412,7 @@ def load_leads_preserve_created(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_leads_into_empty_target(spark: SparkSession, folder: str) -> DataFrame:
     """A first load: the Leads table is created and filled with the leads."""
-    unified = _unified(spark, folder)
+    unified = _materialized_unified(spark, folder)
     table = LeadsTable(spark, f"leads_{uuid.uuid4().hex}")
     return load_into(unified.leads, table, records_skipped=unified.rejected.count()).target
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a lead job wants on any cluster: adaptive execution re-plans joins
 # and coalesces small shuffle partitions at run time, skewed join partitions
@@ -71,3 +71,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh, never used location under the shared folder for one output."""
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a parquet table in the shared folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes the plan
+    in a single job (a checkpoint of an unpersisted plan computes it twice),
+    and later readers get column pruning and filter pushdown.
+    """
+    spark = df.sparkSession
+    path = new_work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
