@@ -12,8 +12,13 @@ EXPORT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def run_timestamp(as_of: dt.datetime) -> Column:
-    """A zone-less timestamp literal for one run, truncated to the second."""
-    return F.lit(as_of.replace(microsecond=0, tzinfo=None)).cast(T.TimestampNTZType())
+    """A zone-less timestamp literal for one run, truncated to the second.
+
+    It is built from text: a Python datetime literal would pass through the
+    session time zone and could shift the wall-clock value.
+    """
+    text = as_of.replace(microsecond=0, tzinfo=None).strftime("%Y-%m-%d %H:%M:%S")
+    return F.lit(text).cast(T.TimestampNTZType())
 
 
 def stamp_audit_columns(df: DataFrame, as_of: dt.datetime, columns=("CreatedDate", "ModifiedDate")) -> DataFrame:

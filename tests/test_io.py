@@ -62,3 +62,55 @@ def test_json_pages_round_trip(spark, tmp_path):
     contacts = crm_contact_extract(read_crm_json(spark, str(tmp_path)))
     assert sorted(r.Id for r in contacts.collect()) == ["C0000", "C0001", "C0002"]
     assert contacts.filter(F.col("Source") != "Salesforce").count() == 0
+
+
+def test_incremental_stream_equals_sequential_loads(spark, data_root):
+    from leadflow.plans.extract import erp_customer_profile
+    from leadflow.plans.load import load_leads
+    from leadflow.plans.unify import unify_leads
+    from leadflow.sources.leads_table import LeadsTable
+    from leadflow.sources.tables import ErpTables
+    from leadflow.streaming.crm_stream import upsert_contacts_stream
+
+    folder = f"{data_root}/sf0.001"
+    as_of = dt.datetime(2026, 1, 2)
+    erp = ErpTables.from_folder(spark, folder)
+    pages = spark.read.schema(CRM_PAGE_SCHEMA).parquet(f"{folder}/crm_contact_pages.parquet").collect()
+    steps = [pages[: len(pages) // 2], pages[len(pages) // 2 :]]
+
+    streamed = LeadsTable(spark, f"stream_{uuid.uuid4().hex}")
+    streamed.attach(f"{folder}/warehouse_leads.parquet")
+    landing, checkpoint = new_work_path(spark, "landing"), new_work_path(spark, "ckpt")
+    for step in steps:
+        spark.createDataFrame(step, CRM_PAGE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        upsert_contacts_stream(spark, landing, erp, streamed, checkpoint, as_of).awaitTermination()
+
+    sequential = LeadsTable(spark, f"seq_{uuid.uuid4().hex}")
+    sequential.attach(f"{folder}/warehouse_leads.parquet")
+    profile = erp_customer_profile(erp, as_of)
+    for step in steps:
+        contacts = crm_contact_extract(spark.createDataFrame(step, CRM_PAGE_SCHEMA))
+        load_leads(unify_leads(contacts, profile, as_of).leads.filter(F.col("isSalesforce")), sequential)
+
+    assert sorted(map(tuple, streamed.read().collect()), key=repr) == sorted(map(tuple, sequential.read().collect()), key=repr)
+
+
+def test_rerun_changes_nothing(spark, data_root):
+    from leadflow.plans.daily_job import run_leads_job
+    from leadflow.sources.crm import read_crm_pages
+    from leadflow.sources.leads_table import LeadsTable
+    from leadflow.sources.tables import ErpTables
+
+    folder = f"{data_root}/sf0.001"
+    table = LeadsTable(spark, f"rerun_{uuid.uuid4().hex}")
+    table.attach(f"{folder}/warehouse_leads.parquet")
+    pages, erp = read_crm_pages(spark, f"{folder}/crm_contact_pages.parquet"), ErpTables.from_folder(spark, folder)
+    as_of = dt.datetime(2026, 1, 2)
+    first = run_leads_job(pages, erp, table, as_of)
+    rows = sorted(map(tuple, first.target.collect()), key=repr)
+    second = run_leads_job(pages, erp, table, as_of)
+    assert second.load.values["records_affected"] == 0
+    assert second.read("load_statistics").first().records_affected == 0
+    assert sorted(map(tuple, second.target.collect()), key=repr) == rows
+    report = {(r.check, r.subject): r["count"] for r in second.read("quality_report").collect()}
+    assert report[("verdict", "passed")] == 1

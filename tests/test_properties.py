@@ -103,3 +103,42 @@ def test_harmonized_source_names(spark):
     df = spark.createDataFrame([(1, "x@y", "Ann", "555", "Main 1", "Extra")], "CustomerID long, EMAILADDRESS string, FirstName string, PhoneNumber string, AddressLine1 string, Note string")
     out = harmonize_source(df, ERP_TO_LEAD)
     assert out.columns == ["CustomerID", "Email", "FirstName", "Phone", "Address", "Note"]
+
+
+def test_run_stamp_ignores_session_time_zone(spark):
+    import datetime as dt
+
+    from leadflow.functions.audit import format_for_export, stamp_audit_columns
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        df = stamp_audit_columns(spark.range(1), dt.datetime(2026, 1, 2, 3, 4, 5, 999))
+        assert df.first().CreatedDate == dt.datetime(2026, 1, 2, 3, 4, 5)
+        assert format_for_export(df).first().ModifiedDate == "2026-01-02 03:04:05"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_unify_does_not_depend_on_partitioning(spark, data_root):
+    from leadflow.plans import table_jobs as J
+
+    folder = f"{data_root}/odd"
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for n in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append(sorted(map(tuple, J.unify_leads(spark, folder).collect()), key=repr))
+        assert results[0] == results[1]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def test_first_rows_combine_before_the_shuffle(spark):
+    from leadflow.operators.matching import first_per_key
+
+    hot = spark.createDataFrame([("hot" if i % 3 else f"k{i}", i) for i in range(300)], "key string, i int")
+    plan = first_per_key(hot, "key", ["i"])._jdf.queryExecution().executedPlan().toString()
+    exchange = plan.index("Exchange")
+    assert "partial_min" in plan[exchange:]
