@@ -19,12 +19,20 @@ from pyspark.sql import DataFrame, SparkSession
 # only on sizes measured at run time (a finished shuffle stage), never on a
 # file-size estimate made before reading, so a table that grows with the
 # data cannot be broadcast by accident; the fixed lookups are broadcast
-# explicitly after a row-count check.
+# explicitly after a row-count check. Partitions are sized by bytes, not by
+# count: scans split files at 256 MB and adaptive execution coalesces shuffle
+# partitions towards 256 MB, so the same settings serve a small test folder
+# and a cluster reading 100 TB (set spark.sql.shuffle.partitions high enough
+# that the largest shuffle has partitions of at most that size; on a shared
+# cluster also set spark.sql.adaptive.coalescePartitions.parallelismFirst to
+# false so coalescing follows the advisory size).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
+    "spark.sql.files.maxPartitionBytes": "256MB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
