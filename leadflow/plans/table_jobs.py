@@ -284,13 +284,15 @@ def blank_email_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_leads(spark: SparkSession, folder: str) -> DataFrame:
-    """The quality report on the unified leads."""
-    return validate_report(_unified(spark, folder).leads)
+    """The quality report on the unified leads, which are written once
+    because the report reads them in four branches."""
+    return validate_report(materialize(_unified(spark, folder).leads, "leads"))
 
 
 def lead_constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """Unified leads that would break the Leads target's constraints."""
-    return Q.constraint_violations(_unified(spark, folder).leads, "Email", LENGTH_LIMITS)
+    """Unified leads that would break the Leads target's constraints; the
+    leads are written once because the check reads them twice."""
+    return Q.constraint_violations(materialize(_unified(spark, folder).leads, "leads"), "Email", LENGTH_LIMITS)
 
 
 def email_duplicate_counts(spark: SparkSession, folder: str) -> DataFrame:

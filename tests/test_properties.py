@@ -6,7 +6,6 @@ The emails and names below are made up for the tests.
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from leadflow.functions.text import UNICODE_WHITESPACE, normalize_email
 from leadflow.operators.matching import first_per_key
