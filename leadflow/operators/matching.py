@@ -40,6 +40,19 @@ def first_per_key(df: DataFrame, key: str, order_by: list[str], keep: list[str]
     return first.select(key, *[F.col(f"_first._p_{c}").alias(c) for c in keep])
 
 
+def last_per_key(df: DataFrame, key: str, order_by: list[str], keep: list[str] | None = None) -> DataFrame:
+    """Keep the last whole row per key, by ``order_by`` descending.
+
+    The ordering columns must not be NULL. Like ``first_per_key`` this is a
+    partial aggregate, so hot keys are combined before the shuffle.
+    """
+    keep = [c for c in (keep if keep is not None else df.columns) if c != key]
+    ordering = [F.col(c).alias(f"_v{i}") for i, c in enumerate(order_by)]
+    payload = [F.col(c).alias(f"_p_{c}") for c in keep]
+    last = df.groupBy(key).agg(F.max(F.struct(*ordering, *payload)).alias("_last"))
+    return last.select(key, *[F.col(f"_last._p_{c}").alias(c) for c in keep])
+
+
 def priority_rank(column: str, priority: list[str]) -> Column:
     """1 for the first label of ``priority``, 2 for the second, and so on;
     any other value, NULL included, ranks last."""

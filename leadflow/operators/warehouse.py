@@ -145,6 +145,35 @@ def affected_rows(action: Column) -> Column:
     return F.when(action == "insert", F.lit(1)).when(action == "update", F.lit(2)).otherwise(F.lit(0)).cast("bigint")
 
 
+def changed_fields(
+    target: DataFrame, batch: DataFrame, columns: list[str], key: str = "Email"
+) -> DataFrame:
+    """Per matched batch row, one row per column whose value the load would
+    change (NULL-safe): the key, the stored id, the column, old and new value
+    as text."""
+    t = target.select(match_key(key).alias("_k"), F.struct("LeadID", *columns).alias("t"))
+    b = batch.select(match_key(key).alias("_k"), F.struct(key, *columns).alias("b"))
+    changes = F.filter(
+        F.array(
+            *[
+                F.when(
+                    ~F.col(f"t.{c}").eqNullSafe(F.col(f"b.{c}")),
+                    F.struct(
+                        F.lit(c).alias("column"),
+                        F.col(f"t.{c}").cast("string").alias("old_value"),
+                        F.col(f"b.{c}").cast("string").alias("new_value"),
+                    ),
+                )
+                for c in columns
+            ]
+        ),
+        lambda v: v.isNotNull(),
+    )
+    return b.join(t, "_k", "inner").select(
+        F.col(f"b.{key}").alias(key), F.col("t.LeadID").alias("LeadID"), F.inline(changes)
+    )
+
+
 def upsert_preview(
     target: DataFrame, batch: DataFrame, new_ids: DataFrame, key: str = "Email", loaded: list[str] | None = None
 ) -> DataFrame:

@@ -427,3 +427,30 @@ UNION ALL SELECT 'inconsistent', 'Source', CAST(count(*) FILTER (WHERE
  OR (isSalesforce IS NOT TRUE AND isSalesLT IS TRUE AND position('erp' IN lower(coalesce(Source, ''))) = 0)) AS BIGINT), NULL FROM u
 UNION ALL SELECT 'verdict', 'passed', CAST(1 AS BIGINT), NULL
 """
+
+CRM_CONTACT_LATEST_RECORD_SQL = (
+    "SELECT Id, page_id, fetched_at, position, "
+    + ", ".join(f for f in _RECORD_FIELDS if f != "Id")
+    + f" FROM (SELECT *, row_number() OVER (PARTITION BY Id ORDER BY fetched_at DESC, page_id DESC, position DESC) AS rn"
+    + f" FROM ({CRM_PAGE_RECORDS_SQL}) WHERE Id IS NOT NULL) WHERE rn = 1"
+)
+
+_ALL_SOURCE_KEYS = f"""
+SELECT {_norm("Email")} AS k FROM ({_ALL_RECORDS})
+UNION ALL
+SELECT {_norm("EmailAddress")} FROM ({ERP_PROFILE_SQL})
+"""
+
+LEADS_NOT_IN_SOURCES_SQL = f"""
+SELECT LeadID, Email, Source, CreatedDate FROM warehouse_leads w
+WHERE NOT EXISTS (SELECT 1 FROM ({_ALL_SOURCE_KEYS}) s WHERE coalesce(s.k, '') <> '' AND s.k = {_lower('w.Email')})
+"""
+
+_CHANGE_COLUMNS = _LEAD_FIELDS + ["isSalesforce", "isSalesLT", "Source", "SourceId"]
+
+LEAD_FIELD_CHANGES_SQL = " UNION ALL ".join(
+    f"""SELECT u.Email, w.LeadID, '{c}' AS "column", CAST(w.{c} AS VARCHAR) AS old_value, CAST(u.{c} AS VARCHAR) AS new_value
+FROM ({UNIFIED_LEADS_SQL}) u JOIN warehouse_leads w ON {_lower('w.Email')} = u.Email
+WHERE w.{c} IS DISTINCT FROM u.{c}"""
+    for c in _CHANGE_COLUMNS
+)

@@ -19,10 +19,10 @@ from leadflow.functions.audit import format_for_export
 from leadflow.functions.text import normalize_email
 from leadflow.operators import profile as P
 from leadflow.operators import quality as Q
-from leadflow.operators.matching import common_keys, dedup_by_priority as dedup_rows, exclusive_keys, key_presence
+from leadflow.operators.matching import common_keys, dedup_by_priority as dedup_rows, exclusive_keys, key_presence, last_per_key
 from leadflow.operators.standardize import harmonize_source
 from leadflow.operators.warehouse import assign_lead_ids as assign_ids
-from leadflow.operators.warehouse import max_lead_id, upsert_preview as preview
+from leadflow.operators.warehouse import changed_fields, match_key, max_lead_id, upsert_preview as preview
 from leadflow.plans import extract as X
 from leadflow.plans import unify as U
 from leadflow.plans.daily_job import run_leads_job
@@ -30,9 +30,11 @@ from leadflow.plans.load import load_leads as load_into
 from leadflow.plans.validate import validate_leads as validate_report
 from leadflow.schemas import (
     CRM_CONTACT_SCHEMA,
+    CRM_RECORD_FIELDS,
     CRM_FLAG,
     ERP_FLAG,
     ERP_TO_LEAD,
+    LEAD_FIELDS,
     LENGTH_LIMITS,
     PROFILE_SCHEMA,
     SOURCE_CRM,
@@ -150,6 +152,16 @@ def resolve_source_columns(spark: SparkSession, folder: str) -> DataFrame:
     return harmonize_source(_profile(spark, folder), ERP_TO_LEAD)
 
 
+def crm_contact_latest_record(spark: SparkSession, folder: str) -> DataFrame:
+    """Per CRM contact Id, the record of its most recent fetch (latest page
+    fetch time, then the later page, then the later position), so a
+    re-fetched page's newer phone wins over the stale copy."""
+    records = page_records(_pages(spark, folder)).filter(F.col("Id").isNotNull())
+    fields = ["page_id", "fetched_at", "position", *[f for f in CRM_RECORD_FIELDS if f != "Id"]]
+    latest = last_per_key(records, "Id", ["fetched_at", "page_id", "position"], keep=fields)
+    return latest.select("Id", *fields)
+
+
 # ---- unification ----------------------------------------------------------
 
 
@@ -367,6 +379,30 @@ def opted_out_leads_in_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def leads_not_in_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored leads whose email occurs in neither source any more (every CRM
+    record, opted out or not, and every ERP profile row), for a retention
+    review: loads never delete leads."""
+    crm, _ = U.keyed_crm(contact_records(_pages(spark, folder)))
+    erp, _ = U.keyed_erp(_profile(spark, folder))
+    known = crm.select(F.col("_email").alias("_k")).unionByName(erp.select(F.col("_email").alias("_k")))
+    return (
+        _warehouse(spark, folder)
+        .withColumn("_k", match_key("Email"))
+        .join(known, "_k", "left_anti")
+        .select("LeadID", "Email", "Source", "CreatedDate")
+    )
+
+
+def lead_field_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What today's load would change in the Leads target: per matched lead,
+    each lead field, flag, label or source id whose value differs, with the
+    stored and the new value as text (the audit dates always change and are
+    left out)."""
+    columns = [*LEAD_FIELDS, CRM_FLAG, ERP_FLAG, "Source", "SourceId"]
+    return changed_fields(_warehouse(spark, folder), _unified(spark, folder).leads, columns)
+
+
 # ---- loads ----------------------------------------------------------------
 
 

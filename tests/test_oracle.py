@@ -57,6 +57,9 @@ PAIRS = [
     (J.load_leads_into_empty_target, S.LOADED_INTO_EMPTY_TARGET_SQL),
     (J.leads_daily_job, S.UPSERTED_LEADS_TARGET_SQL),
     (J.leads_job_rerun, S.UPSERTED_LEADS_TARGET_SQL),
+    (J.crm_contact_latest_record, S.CRM_CONTACT_LATEST_RECORD_SQL),
+    (J.leads_not_in_sources, S.LEADS_NOT_IN_SOURCES_SQL),
+    (J.lead_field_changes, S.LEAD_FIELD_CHANGES_SQL),
 ]
 
 
