@@ -36,11 +36,11 @@ def source_distribution(df: DataFrame, column: str = "Source") -> DataFrame:
     half to even to two decimals.
     """
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("count"))
-    total = df.agg(F.count(F.lit(1)).alias("_total"))
-    percent = F.bround(F.try_divide(F.col("count").cast("double") * F.lit(100.0), F.col("_total").cast("double")), 2)
+    # The row total is a scalar subquery: computed once, used as a value.
+    total = df.agg(F.count(F.lit(1)).cast("double")).scalar()
+    percent = F.bround(F.try_divide(F.col("count").cast("double") * F.lit(100.0), total), 2)
     return (
         counts.filter(F.col(column).isNotNull())
-        .crossJoin(F.broadcast(total))
         .select(column, "count", percent.alias("percent"))
         .orderBy(F.desc("count"), F.asc(column))
     )

@@ -254,11 +254,15 @@ def approx_distinct_emails(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_source_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated overlap of the sources' emails by inclusion and exclusion
-    over HLL sketches: both = |CRM| + |ERP| - |CRM or ERP|."""
+    over HLL sketches: both = |CRM| + |ERP| - |CRM or ERP|. Both sketches
+    come from one aggregate over the side-tagged emails."""
     crm, erp = _source_emails(spark, folder)
-    c = crm.agg(F.hll_sketch_agg("Email", SKETCH_LG_K).alias("c"))
-    e = erp.agg(F.hll_sketch_agg("Email", SKETCH_LG_K).alias("e"))
-    sizes = c.crossJoin(e).select(
+    tagged = crm.select("Email", F.lit(True).alias("_crm")).unionByName(erp.select("Email", F.lit(False).alias("_crm")))
+    sketches = tagged.agg(
+        F.hll_sketch_agg(F.when(F.col("_crm"), F.col("Email")), SKETCH_LG_K).alias("c"),
+        F.hll_sketch_agg(F.when(~F.col("_crm"), F.col("Email")), SKETCH_LG_K).alias("e"),
+    )
+    sizes = sketches.select(
         F.hll_sketch_estimate("c").alias("nc"),
         F.hll_sketch_estimate("e").alias("ne"),
         F.hll_sketch_estimate(F.hll_union("c", "e", True)).alias("nu"),
