@@ -3,7 +3,10 @@
 The CRM answers a contact query in pages of up to 2,000 records; each saved
 page keeps its records as an array of structs. These readers flatten the
 records without ever moving a page through the driver: ``inline`` and
-``posexplode`` run inside the scan's tasks.
+``posexplode`` run inside the scan's tasks. The wanted fields are taken out
+of the array first (``records.Email`` is the array of every record's email)
+and zipped back together, which lets the parquet scan read only those
+fields of the nested records.
 """
 
 from __future__ import annotations
@@ -28,6 +31,10 @@ def read_crm_json(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CRM_PAGE_SCHEMA).option("multiLine", True).json(path)
 
 
+def _records(fields: list[str]):
+    return F.arrays_zip(*[F.col(f"records.{f}").alias(f) for f in fields])
+
+
 def page_records(pages: DataFrame) -> DataFrame:
     """One row per record occurrence, with its page and 0-based position.
 
@@ -36,7 +43,7 @@ def page_records(pages: DataFrame) -> DataFrame:
     return pages.select(
         "page_id",
         "fetched_at",
-        F.posexplode("records").alias("position", "record"),
+        F.posexplode(_records(CRM_RECORD_FIELDS)).alias("position", "record"),
     ).select(
         "page_id",
         "fetched_at",
@@ -51,4 +58,4 @@ def contact_records(pages: DataFrame, fields: list[str] | None = None) -> DataFr
     unknown = [f for f in fields if f not in CRM_RECORD_SCHEMA.fieldNames()]
     if unknown:
         raise ValueError(f"unknown contact fields: {unknown}")
-    return pages.select(F.inline("records")).select(*fields)
+    return pages.select(F.inline(_records(fields)))
