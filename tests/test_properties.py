@@ -6,6 +6,8 @@ The emails and names below are made up for the tests.
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from leadflow.functions.text import UNICODE_WHITESPACE, normalize_email
 from leadflow.operators.matching import first_per_key
@@ -141,3 +143,48 @@ def test_first_rows_combine_before_the_shuffle(spark):
     plan = first_per_key(hot, "key", ["i"])._jdf.queryExecution().executedPlan().toString()
     exchange = plan.index("Exchange")
     assert "partial_min" in plan[exchange:]
+
+
+def test_unified_keys_are_the_valid_source_keys(spark, data_root):
+    import pyarrow.parquet as pq
+
+    from leadflow.plans import table_jobs as J
+
+    folder = f"{data_root}/odd"
+
+    def key(text):
+        return None if text is None else text.lower().strip(UNICODE_WHITESPACE)
+
+    pages = pq.read_table(f"{folder}/crm_contact_pages.parquet").to_pylist()
+    crm = {key(r["Email"]) for p in pages for r in (p["records"] or []) if r["DoNotCall"] is not True}
+    erp = {key(r.EmailAddress) for r in J.erp_customer_profile(spark, folder).select("EmailAddress").collect()}
+    want = {k for k in crm | erp if k}
+    got = [r.Email for r in J.unify_leads(spark, folder).select("Email").collect()]
+    assert len(got) == len(set(got)) and set(got) == want
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    rows=st.lists(
+        st.tuples(
+            st.sampled_from(["hot", "hot", "hot", "a", "b", None]),
+            st.one_of(st.none(), st.text(alphabet="aZé ", max_size=2)),
+            st.one_of(st.none(), st.integers(-3, 3)),
+            st.one_of(st.none(), st.booleans()),
+        ),
+        min_size=1,
+        max_size=40,
+    )
+)
+def test_first_per_key_matches_sorting(spark, rows):
+    df = spark.createDataFrame(rows, "k string, a string, b int, c boolean")
+    got = {r.k: (r.a, r.b, r.c) for r in first_per_key(df, "k", ["a", "b", "c"]).collect()}
+
+    def nulls_last(row):
+        return tuple((v is None, v.encode() if isinstance(v, str) else v if v is not None else 0) for v in row)
+
+    want = {}
+    for k, *rest in rows:
+        if k not in want or nulls_last(rest) < nulls_last(want[k]):
+            want[k] = tuple(rest)
+    assert got == want
