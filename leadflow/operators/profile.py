@@ -16,8 +16,8 @@ Plan shape, chosen for scale:
 * the fixed lookups are broadcast once their row count is checked.
 
 Orders are therefore never multiplied by the contact-point fan-out; the
-fanned-out order count of the original query is recovered exactly as
-``rows in the group x orders of the customer``.
+fanned-out order count that joining every order row and then grouping would
+give is recovered exactly as ``rows in the group x orders of the customer``.
 """
 
 from __future__ import annotations
@@ -151,8 +151,8 @@ _CUSTOMER_COLUMNS = [
 def order_history(joined: DataFrame, exact_order_count: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """Group the fanned-out rows by the ten profile keys (NULLs group together).
 
-    ``TotalOrders`` is the number of order rows the original join would give
-    the group, that is rows in the group times the customer's orders, so a
+    ``TotalOrders`` is the number of order rows that joining every order
+    before grouping would give the group, that is rows in the group times the customer's orders, so a
     repeated address link multiplies it. ``exact_order_count`` gives the
     customer's true order count instead. Without orders the count is 0 and
     both dates are NULL. ``AddressLine2`` and ``PostalCode`` come from the

@@ -202,7 +202,7 @@ FROM ({crm_first}) c FULL OUTER JOIN ({erp_first}) e ON c.k = e.k
 
 
 UNIFIED_LEADS_SQL = _unified(_CRM_FIRST, _erp_first(True))
-UNIFIED_LEADS_REFERENCE_MATCHING_SQL = _unified(_CRM_FIRST, _erp_first(False))
+UNIFIED_LEADS_STORED_ERP_EMAILS_SQL = _unified(_CRM_FIRST, _erp_first(False))
 UNIFIED_LEADS_CRM_ONLY_SQL = _unified(_CRM_FIRST, f"SELECT * FROM ({_erp_first(True)}) WHERE false")
 UNIFIED_LEADS_ERP_ONLY_SQL = _unified(f"SELECT * FROM ({_CRM_FIRST}) WHERE false", _erp_first(True))
 

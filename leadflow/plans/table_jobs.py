@@ -170,7 +170,7 @@ def unify_leads(spark: SparkSession, folder: str) -> DataFrame:
     return _unified(spark, folder).leads
 
 
-def unify_leads_reference_matching(spark: SparkSession, folder: str) -> DataFrame:
+def unify_leads_stored_erp_emails(spark: SparkSession, folder: str) -> DataFrame:
     """Unified leads matching ERP emails as stored, without normalising them."""
     return _unified(spark, folder, normalize_secondary=False).leads
 

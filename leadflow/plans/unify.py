@@ -164,8 +164,9 @@ def unify_leads(
     unless NULL or '' (then the ERP's). CRM only: 'Salesforce', true/false,
     CRM values as they are. ERP only: 'ERP', false/true. The source id is
     the CRM Id, else 'ERP-' plus a non-zero CustomerID. With
-    ``normalize_secondary=False`` ERP emails are matched as stored, as the
-    original job did. ``opted_out_emails`` (column ``Email``, normalised)
+    ``normalize_secondary=False`` ERP emails are matched as stored (only the
+    CRM side is normalised), so an ERP email with capitals stays apart from
+    its CRM twin. ``opted_out_emails`` (column ``Email``, normalised)
     removes those emails from the result whichever source has them. A
     source without an email column counts as empty.
     """

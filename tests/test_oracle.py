@@ -24,7 +24,7 @@ PAIRS = [
     (J.erp_shared_emails, S.ERP_SHARED_EMAILS_SQL),
     (J.profile_completeness, S.PROFILE_COMPLETENESS_SQL),
     (J.unify_leads, S.UNIFIED_LEADS_SQL),
-    (J.unify_leads_reference_matching, S.UNIFIED_LEADS_REFERENCE_MATCHING_SQL),
+    (J.unify_leads_stored_erp_emails, S.UNIFIED_LEADS_STORED_ERP_EMAILS_SQL),
     (J.unify_leads_suppress_opt_outs, S.UNIFIED_LEADS_SUPPRESS_OPT_OUTS_SQL),
     (J.unify_leads_crm_only, S.UNIFIED_LEADS_CRM_ONLY_SQL),
     (J.unify_leads_erp_only, S.UNIFIED_LEADS_ERP_ONLY_SQL),
