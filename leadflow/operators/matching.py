@@ -1,8 +1,9 @@
 """Record matching by exact key, with field survivorship and provenance.
 
-Each source is reduced to one row per key with an aggregate rather than a
-window. The aggregate combines rows map-side before the shuffle, so a key
-that holds a large share of all rows (a placeholder address, a shared
+Each source is reduced to one row per key with ``row_number() = 1`` over a
+window partitioned by the key. Spark plans that filter as a partial group
+limit before the shuffle, so every task forwards at most one row per key and
+a key that holds a large share of all rows (a placeholder address, a shared
 mailbox) never lands whole in one task. Both reduced sides come out
 hash-partitioned on the key, and the full outer join that pairs them reuses
 that partitioning: matching costs one shuffle per source.
@@ -13,44 +14,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from leadflow.functions.text import is_missing
 
 
-def _ordering_fields(order_by: list[str]) -> list[Column]:
-    # Sorting on (is NULL, value) puts NULLs last in an ascending struct order.
-    fields = []
-    for i, name in enumerate(order_by):
-        fields.append(F.col(name).isNull().alias(f"_n{i}"))
-        fields.append(F.col(name).alias(f"_v{i}"))
-    return fields
+def _first_by(df: DataFrame, key: str, order: list[Column], keep: list[str], order_by: list[str]) -> DataFrame:
+    # Kept columns outside the ordering break remaining ties, so the pick is
+    # deterministic even when the ordering is not a total order.
+    ties = [F.asc_nulls_last(c) for c in keep if c not in order_by]
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(*order, *ties))
+    return df.withColumn("_rank", rank).filter(F.col("_rank") == 1).select(key, *keep)
 
 
 def first_per_key(df: DataFrame, key: str, order_by: list[str], keep: list[str] | None = None) -> DataFrame:
     """Keep the first whole row per key, ascending by ``order_by``, NULLs last.
 
     Text compares by code point. ``keep`` lists the columns to return besides
-    the key (default: all). The pick is deterministic when ``order_by`` is a
-    total order of the rows, so later duplicates contribute nothing.
+    the key (default: all); they also break ties left by ``order_by``, so
+    the pick is deterministic and later duplicates contribute nothing.
     """
     keep = [c for c in (keep if keep is not None else df.columns) if c != key]
-    ordering = _ordering_fields(order_by)
-    payload = [F.col(c).alias(f"_p_{c}") for c in keep]
-    first = df.groupBy(key).agg(F.min(F.struct(*ordering, *payload)).alias("_first"))
-    return first.select(key, *[F.col(f"_first._p_{c}").alias(c) for c in keep])
+    return _first_by(df, key, [F.asc_nulls_last(c) for c in order_by], keep, order_by)
 
 
 def last_per_key(df: DataFrame, key: str, order_by: list[str], keep: list[str] | None = None) -> DataFrame:
-    """Keep the last whole row per key, by ``order_by`` descending.
-
-    The ordering columns must not be NULL. Like ``first_per_key`` this is a
-    partial aggregate, so hot keys are combined before the shuffle.
-    """
+    """Keep the last whole row per key, by ``order_by`` descending, NULLs last."""
     keep = [c for c in (keep if keep is not None else df.columns) if c != key]
-    ordering = [F.col(c).alias(f"_v{i}") for i, c in enumerate(order_by)]
-    payload = [F.col(c).alias(f"_p_{c}") for c in keep]
-    last = df.groupBy(key).agg(F.max(F.struct(*ordering, *payload)).alias("_last"))
-    return last.select(key, *[F.col(f"_last._p_{c}").alias(c) for c in keep])
+    return _first_by(df, key, [F.desc_nulls_last(c) for c in order_by], keep, order_by)
 
 
 def priority_rank(column: str, priority: list[str]) -> Column:

@@ -142,7 +142,7 @@ def test_first_rows_combine_before_the_shuffle(spark):
     hot = spark.createDataFrame([("hot" if i % 3 else f"k{i}", i) for i in range(300)], "key string, i int")
     plan = first_per_key(hot, "key", ["i"])._jdf.queryExecution().executedPlan().toString()
     exchange = plan.index("Exchange")
-    assert "partial_min" in plan[exchange:]
+    assert "WindowGroupLimit" in plan[exchange:] and "Partial" in plan[exchange:]
 
 
 def test_unified_keys_are_the_valid_source_keys(spark, data_root):
