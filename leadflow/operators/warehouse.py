@@ -56,14 +56,10 @@ def max_lead_id(target: DataFrame) -> int:
 
 
 def new_keys(batch: DataFrame, target: DataFrame, key: str = "Email") -> DataFrame:
-    """Distinct batch keys with no target row of the same lower-cased key."""
+    """Batch keys with no target row of the same lower-cased key (repeats
+    are kept; the ranking takes distinct values)."""
     known = target.select(match_key(key).alias("_k"))
-    return (
-        batch.select(F.col(key), match_key(key).alias("_k"))
-        .join(known, "_k", "left_anti")
-        .select(key)
-        .distinct()
-    )
+    return batch.select(F.col(key), match_key(key).alias("_k")).join(known, "_k", "left_anti").select(key)
 
 
 def assign_lead_ids(batch: DataFrame, target: DataFrame, key: str = "Email", base: int | None = None) -> DataFrame:

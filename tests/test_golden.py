@@ -204,3 +204,19 @@ def test_quality_gate_is_opt_in(spark):
     no_flags = validate_leads(spark.createDataFrame([("a@x",)], "Email string"))
     counts = {(r.check, r.subject): r["count"] for r in no_flags.collect()}
     assert counts[("missing", "isSalesforce")] == 1 and counts[("verdict", "passed")] == 1
+
+
+def test_constraint_breach_blocks_the_load(spark, sources):
+    from leadflow.operators.quality import ConstraintViolation
+
+    crm, erp = sources
+    table = _target(spark, dt.datetime(2025, 1, 1))
+    before = sorted(map(tuple, table.read().collect()))
+    leads = unify_leads(crm, erp, AS_OF).leads
+    too_long = leads.withColumn("Phone", F.when(F.col("Email") == "cy@example.com", F.lit("9" * 51)).otherwise(F.col("Phone")))
+    with pytest.raises(ConstraintViolation):
+        load_leads(too_long, table)
+    twice = leads.unionByName(leads.filter(F.col("Email") == "zed@example.com").withColumn("Email", F.lit("ZED@example.com")))
+    with pytest.raises(ConstraintViolation):
+        load_leads(twice, table)
+    assert sorted(map(tuple, table.read().collect())) == before
