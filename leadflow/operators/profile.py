@@ -129,7 +129,7 @@ def join_territory(df: DataFrame, territory: DataFrame) -> DataFrame:
 
 
 # Columns determined by the customer and its person; carried through the
-# grouping as extra keys, which keeps it a plain hash aggregate.
+# grouping as extra keys, which adds no groups and needs no per-group pick.
 _CUSTOMER_COLUMNS = [
     "AccountNumber",
     "StoreID",
