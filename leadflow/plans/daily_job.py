@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from leadflow.functions.audit import run_timestamp
 from leadflow.plans.extract import crm_contact_extract, erp_customer_profile, profile_completeness
 from leadflow.plans.load import LoadResult, load_leads
 from leadflow.plans.unify import unify_leads
@@ -52,13 +53,16 @@ def run_leads_job(
     run_folder: str | None = None,
     before_replace=None,
     fail_on: tuple[str, ...] = (),
+    history: str | None = None,
 ) -> JobOutputs:
     """Run extract, unify, report and load once; return the run's outputs.
 
     ``as_of`` defaults to the current time, read once. Rows of the sources
     whose email is blank are written to ``rejected`` (the quarantine). The
     report never blocks the load unless ``fail_on`` names checks that must
-    find nothing (see ``leadflow.plans.validate.enforce``).
+    find nothing (see ``leadflow.plans.validate.enforce``). With ``history``
+    (a parquet folder), one row per completed run is appended there: the
+    run time, the load statistics and the quality verdict.
     """
     spark = pages.sparkSession
     as_of = (as_of or dt.datetime.now()).replace(microsecond=0, tzinfo=None)
@@ -84,4 +88,16 @@ def run_leads_job(
 
     result = load_leads(leads, table, records_skipped=skipped, before_replace=before_replace)
     result.statistics.write.parquet(f"{run_folder}/load_statistics")
+    if history is not None:
+        verdict = spark.read.parquet(f"{run_folder}/quality_report").filter(F.col("check") == "verdict").first()
+        (
+            result.statistics.select(
+                run_timestamp(as_of).alias("as_of"),
+                F.lit(run_folder).alias("run_folder"),
+                "*",
+                F.lit(verdict.subject if verdict else None).cast("string").alias("verdict"),
+            )
+            .write.mode("append")
+            .parquet(history)
+        )
     return JobOutputs(run_folder=run_folder, load=result)

@@ -465,6 +465,18 @@ def leads_daily_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_leads_job(_pages(spark, folder), ErpTables.from_folder(spark, folder), table, RUN_AS_OF).target
 
 
+def leads_job_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The run history of the daily job run twice with the same inputs: one
+    row per run with its time, load statistics and quality verdict (the
+    second run affects nothing)."""
+    table = _table_from_folder(spark, folder)
+    pages, erp = _pages(spark, folder), ErpTables.from_folder(spark, folder)
+    history = new_work_path(spark, "leads-history")
+    for _ in range(2):
+        run_leads_job(pages, erp, table, RUN_AS_OF, history=history)
+    return spark.read.parquet(history).drop("run_folder")
+
+
 def leads_job_rerun(spark: SparkSession, folder: str) -> DataFrame:
     """The daily job stopped before it could repoint the target, then run
     twice more with the same inputs; returns the final target."""

@@ -114,3 +114,14 @@ def test_rerun_changes_nothing(spark, data_root):
     assert sorted(map(tuple, second.target.collect()), key=repr) == rows
     report = {(r.check, r.subject): r["count"] for r in second.read("quality_report").collect()}
     assert report[("verdict", "passed")] == 1
+
+
+def test_job_history_has_one_row_per_run(spark, data_root):
+    from leadflow.plans import table_jobs as J
+
+    rows = sorted(J.leads_job_history(spark, f"{data_root}/sf0.001").collect(), key=lambda r: -r.records_affected)
+    assert len(rows) == 2
+    assert rows[0].records_affected > 0 and rows[1].records_affected == 0
+    assert all(r.status == "success" and r.verdict == "passed" for r in rows)
+    assert rows[0].total_leads == rows[1].total_leads
+    assert rows[0].as_of == dt.datetime(2026, 1, 2)
