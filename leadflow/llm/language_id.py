@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 _N = 4
 _POSITIONS_BITS = 20
+# A language's own n-grams are in at least this share of its documents, relative to the language that has them most.
+_OWN_SHARE = 0.3
 # Odd 64-bit multipliers: one for each letter of an n-gram, one for each position in the filter.
 _LETTER_FACTORS = [np.uint64(0x9E3779B97F4A7C15 + 2 * 0x51ED270B2D * i) for i in range(_N)]
 _POSITION_FACTORS = [np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F), np.uint64(0xE7037ED1A0B428DB)]
@@ -99,7 +101,9 @@ def learn_filters(
 
     At most ``docs_per_language`` documents, chosen by a hash of their id, and
     the n-grams that most of them hold are used, so what reaches the driver is
-    bounded by the number of languages alone.
+    bounded by the number of languages alone. An n-gram that is far more common
+    in another language came with foreign passages or wrong labels and is left
+    out; those common to several languages are in the filters of all.
     """
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull() & F.col(id_col).isNotNull())
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
@@ -114,22 +118,27 @@ def learn_filters(
         F.broadcast(chosen), "id"
     )
 
+    sizes = {r.lang: r["count"] for r in sample.groupBy("lang").count().collect()}
+
     def ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, languages = batch.column("text").to_pylist(), batch.column("lang").to_pylist()
             for language in sorted(set(languages)):
                 own = [np.unique(ngram_hashes(t)) for t, x in zip(texts, languages) if x == language]
                 values, counts = np.unique(np.concatenate(own), return_counts=True)
+                shares = counts / sizes[language]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([language] * len(values)), pa.array(values.view(np.int64)), pa.array(counts.astype(np.int64))],
-                    names=["lang", "ngram", "docs"],
+                    [pa.array([language] * len(values)), pa.array(values.view(np.int64)), pa.array(shares)],
+                    names=["lang", "ngram", "share"],
                 )
 
-    common = Window.partitionBy("lang").orderBy(F.desc("docs"), "ngram")
+    common = Window.partitionBy("lang").orderBy(F.desc("share"), "ngram")
     rows = (
-        sample.mapInArrow(ngrams, "lang string, ngram long, docs long")
+        sample.mapInArrow(ngrams, "lang string, ngram long, share double")
         .groupBy("lang", "ngram")
-        .agg(F.sum("docs").alias("docs"))
+        .agg(F.sum("share").alias("share"))
+        .withColumn("largest", F.max("share").over(Window.partitionBy("ngram")))
+        .where(F.col("share") >= F.col("largest") * _OWN_SHARE)
         .withColumn("place", F.row_number().over(common))
         .where(F.col("place") <= ngrams_per_language)
         .groupBy("lang")
