@@ -6,10 +6,12 @@ import json
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from struct import pack
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -17,8 +19,11 @@ from tokenizers import Tokenizer
 # Stands for the end-of-word suffix; the byte alphabet has no line feed.
 _END = "\n"
 _NEVER = float("inf")
+# Makes one number of two token ids.
+_PAIR = 1 << 32
 # Entries per cache; a full cache starts anew, which costs time but changes no result.
-_CACHE_ENTRIES = 400_000
+_CACHE_ENTRIES = 300_000
+_ROWS_AT_ONCE = 500
 
 
 def byte_alphabet() -> list[str]:
@@ -70,56 +75,58 @@ class PrefixEncoder:
             whole = self.ids[marked(left + right)]
             self.rank[pair] = rank
             # A token that its own merges don't reach never shows in an encoding.
-            if whole not in self.parts and self._may_follow(*pair, rank):
+            if whole not in self.parts and not self._crossed(*pair, rank):
                 self.parts[whole], self.born[whole] = pair, rank
-        self.may_follow = lru_cache(1 << 18)(self._may_follow)
+        self.follows = _Cache(lambda pair: not self._crossed(*divmod(pair, _PAIR), _NEVER))
         self.automaton = ahocorasick.Automaton()
         for token, i in self.ids.items():
             if i in self.parts or len(token.removesuffix(_END)) == 1:
                 self.automaton.add_word(token, (i, len(token)))
         self.automaton.make_automaton()
 
-    def _spine(self, token: int, side: int, until: float) -> list[tuple[int, float, float]]:
-        """Tokens that stand at one edge of ``token`` over time: (token, merge that made it, merge that took it in)."""
-        spine = []
-        while True:
-            born = self.born.get(token, -1)
-            spine.append((token, born, until))
-            if token not in self.parts:
-                return spine
-            token, until = self.parts[token][side], born
-
-    def _may_follow(self, left: int, right: int, until: float = _NEVER) -> bool:
-        """Whether no merge before ``until`` crosses the border between the two tokens.
+    def _crossed(self, left: int, right: int, until: float) -> bool:
+        """Whether a merge before ``until`` joins what stands at the two sides of the border between two tokens.
 
-        Merges run by rank and, within a rank, from left to right: of two
-        overlapping pairs of one rank, the left one is merged.
+        Goes back in time: of the two pieces at the border, the one made last
+        is taken apart, until both are single symbols. Two pieces would merge
+        if their pair's rank lies in the time that both were there. Merges run
+        by rank and, within a rank, from left to right: of two overlapping
+        pairs of one rank, the left one is merged.
         """
-        for a, a_born, a_gone in self._spine(left, 1, until):
-            for b, b_born, b_gone in self._spine(right, 0, until):
-                rank = self.rank.get((a, b), _NEVER)
-                if max(a_born, b_born) < rank < a_gone and rank <= b_gone and rank < until:
-                    return False
-        return True
+        left_gone = right_gone = until
+        while True:
+            rank, left_born, right_born = self.rank.get((left, right)), self.born.get(left, -1), self.born.get(right, -1)
+            if rank is not None and left_born < rank < left_gone and right_born < rank <= right_gone and rank < until:
+                return True
+            if left_born == right_born == -1:
+                return False
+            if left_born > right_born:
+                left, left_gone = self.parts[left][1], left_born
+            else:
+                right, right_gone = self.parts[right][0], right_born
 
     def __call__(self, word: str) -> bytes:
         """The ids of a normalised, non-empty word as little-endian unsigned 32-bit integers."""
         symbols = "".join([self.alphabet[b] for b in word.encode()])
         n = len(symbols)
-        last: list[int | None] = [None] * (n + 2)
+        last = [-1] * (n + 2)
         back = [0] * (n + 2)
+        follows = self.follows
         for at, (token, length) in self.automaton.iter(symbols + self.end):
             at += 1
-            if last[at] is not None or (at == n and self.end):
+            if last[at] >= 0 or (at == n and self.end):
                 continue
             before = at - length
-            if before == 0 or (last[before] is not None and self.may_follow(last[before], token)):
-                last[at], back[at] = token, before
+            if before:
+                previous = last[before]
+                if previous < 0 or not follows[previous * _PAIR + token]:
+                    continue
+            last[at], back[at] = token, before
         ids, at = [], n + len(self.end)
         while at:
             ids.append(last[at])
             at = back[at]
-        return np.array(ids[::-1], "<u4").tobytes()
+        return pack(f"<{len(ids)}I", *reversed(ids))
 
 
 class TextEncoder:
@@ -175,48 +182,64 @@ def id_lists(buffers: list[bytes]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
 
 
-def _mapped(docs: DataFrame, source: str, target: str, kind: str, convert: Callable[[pa.Array], pa.Array]) -> DataFrame:
-    """``docs`` with a column computed from ``source`` batch by batch; a column called ``target`` is replaced."""
-    kept = [c for c in docs.columns if c != target]
+def _replaced(docs: DataFrame, source: str, results: dict[str, str], convert: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
+    """``docs`` with the columns ``results`` (name: type) computed from ``source`` and in its place."""
+    kept = [c for c in docs.columns if c not in (source, *results)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = [batch.column(c) for c in kept]
-            yield pa.RecordBatch.from_arrays([*columns, convert(batch.column(source))], names=[*kept, target])
+        for whole in batches:
+            for start in range(0, whole.num_rows, _ROWS_AT_ONCE):
+                batch = whole.slice(start, _ROWS_AT_ONCE)
+                columns = [batch.column(c) for c in kept] + convert(batch.column(source))
+                yield pa.RecordBatch.from_arrays(columns, names=[*kept, *results])
+
+    schema = docs.select(*kept).withColumns({name: F.lit(None).cast(kind) for name, kind in results.items()}).schema
+    return docs.select(*kept, source).mapInArrow(run, schema)
+
 
-    schema = docs.select(*kept).withColumn(target, F.lit(None).cast(kind)).schema
-    return docs.mapInArrow(run, schema)
+def _encoded(texts: pa.Array, spec: str) -> pa.ListArray:
+    encoder = prefix_text_encoder(spec)
+    return id_lists([encoder(t.as_py()) for t in texts])
 
 
 def encode_texts(docs: DataFrame, spec: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
-    """``docs`` with ``ids``: the token ids of each whole text, as the tokenizer ``spec`` (its JSON) gives them.
+    """``docs`` with ``ids`` in place of the text: the ids that the tokenizer ``spec`` (its JSON) gives each whole text.
 
     No special tokens are added; those spelled out in a text keep their ids.
     Null and empty texts have no ids. Rows never meet, so repeated rows are
     encoded alike, and other columns pass through.
     """
-    return _mapped(
-        docs, text_col, ids_col, "array<int>", lambda texts: id_lists([prefix_text_encoder(spec)(t.as_py()) for t in texts])
-    )
+    return _replaced(docs, text_col, {ids_col: "array<int>"}, lambda texts: [_encoded(texts, spec)])
 
 
 @lru_cache(2)
-def _token_strings(spec: str) -> dict[int, str]:
+def _token_strings(spec: str) -> pa.Array:
     parsed = json.loads(spec)
     if parsed["decoder"] is not None:
         raise ValueError("expected a tokenizer without a decoder, which joins tokens by blanks")
-    tokens = {i: t for t, i in parsed["model"]["vocab"].items()}
-    return tokens | {t["id"]: t["content"] for t in parsed["added_tokens"]}
+    tokens = {i: t for t, i in parsed["model"]["vocab"].items()} | {t["id"]: t["content"] for t in parsed["added_tokens"]}
+    return pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.string())
+
+
+def _decoded(lists: pa.Array, spec: str) -> pa.Array:
+    lists = pc.fill_null(lists, [])
+    offsets = pc.subtract(lists.offsets, lists.offsets[0])
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, _token_strings(spec).take(lists.flatten())), " ")
 
 
 def decode_ids(docs: DataFrame, spec: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
-    """``docs`` with ``decoded``: the tokens of each id list joined as the tokenizer joins them; ids stay.
+    """``docs`` with ``decoded`` in place of the ids: each list's tokens joined as the tokenizer joins them.
 
     Special tokens are kept. Null and empty lists give an empty text.
     """
+    return _replaced(docs, ids_col, {text_col: "string"}, lambda lists: [_decoded(lists, spec)])
+
+
+def encode_and_decode(docs: DataFrame, spec: str, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``ids`` and ``decoded`` in place of the text, in one pass; see the two functions above."""
 
-    def convert(lists: pa.Array) -> pa.Array:
-        token = _token_strings(spec).__getitem__
-        return pa.array([" ".join(map(token, ids.as_py() or ())) for ids in lists], pa.string())
+    def convert(texts: pa.Array) -> list[pa.Array]:
+        ids = _encoded(texts, spec)
+        return [ids, _decoded(ids, spec)]
 
-    return _mapped(docs, ids_col, text_col, "string", convert)
+    return _replaced(docs, text_col, {"ids": "array<int>", "decoded": "string"}, convert)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.llm.bpe import decode_ids, encode_texts
+from leadflow.llm.bpe import encode_and_decode
 from leadflow.llm.language_id import identify_languages, learn_filters
 from leadflow.llm.line_dedup import remove_repeated_blocks
 from leadflow.llm.packing import pack_documents
@@ -82,10 +82,8 @@ def documents_by_labelled_neighbours(spark: SparkSession, folder: str) -> DataFr
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and digests of its token ids and of the text they decode to."""
-    spec = tokenizer_spec()
-    ids = encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), spec)
-    decoded = decode_ids(ids.select("doc_id", "ids"), spec)
-    return decoded.select(
+    encoded = encode_and_decode(_table(spark, folder, "documents").select("doc_id", "text"), tokenizer_spec())
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),

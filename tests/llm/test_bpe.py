@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from leadflow.llm.bpe import decode_ids, encode_texts, prefix_text_encoder
+from leadflow.llm.bpe import decode_ids, encode_and_decode, encode_texts, prefix_text_encoder
 from leadflow.llm.token_files import id_checksums, read_token_ids, write_token_ids
 from leadflow.session import new_work_path
 
@@ -27,7 +27,10 @@ def _texts():
 def test_ids_and_text_equal_the_library(spark, library, word_bpe):
     texts = _texts()
     df = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
-    rows = {r.id: r for r in decode_ids(encode_texts(df, word_bpe), word_bpe).collect()}
+    rows = {r.id: r for r in encode_and_decode(df, word_bpe).collect()}
+    encoded = encode_texts(df, word_bpe)
+    assert {r.id: r.ids for r in encoded.collect()} == {i: r.ids for i, r in rows.items()}
+    assert {r.id: r.decoded for r in decode_ids(encoded, word_bpe).collect()} == {i: r.decoded for i, r in rows.items()}
     for i, text in enumerate(texts):
         ids = library.encode(text or "", add_special_tokens=False).ids
         assert rows[i].ids == ids, repr(text)
