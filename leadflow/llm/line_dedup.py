@@ -131,16 +131,15 @@ def remove_repeated_blocks(
         F.split(text_col, "\n"), lambda x: F.struct(F.xxhash64(x).alias("hash"), words(x).alias("n_words"))
     )
     key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
-    sequences = materialize(
-        docs.where(F.col(text_col).isNotNull()).select(key.alias("doc"), lines.alias("lines")), "line-hashes"
-    )
+    hashed = docs.where(F.col(text_col).isNotNull()).select(key.alias("doc"), lines.alias("lines"))
+    # Written, so that the joins below stand alone and Spark can split a document that most pairs hold.
+    sequences = materialize(hashed.dropDuplicates(["doc"]), "line-hashes")
     runs = sequences.select("doc", F.explode(_line_runs(F.col("lines"), min_words)).alias("run"))
     earliest = runs.groupBy("run").agg(F.min("doc").alias("early"))
     pairs = runs.join(earliest, "run").where("early < doc").select("doc", "early").distinct()
 
-    one_each = sequences.dropDuplicates(["doc"])
-    late = one_each.select("doc", F.col("lines.hash").alias("late"), F.col("lines.n_words").alias("n_words"))
-    early = one_each.select(F.col("doc").alias("early"), F.col("lines.hash").alias("early_lines"))
+    late = sequences.select("doc", F.col("lines.hash").alias("late"), F.col("lines.n_words").alias("n_words"))
+    early = sequences.select(F.col("doc").alias("early"), F.col("lines.hash").alias("early_lines"))
     joined = pairs.join(late, "doc").join(early, "early").select(
         "doc", F.col("early.id").alias("early_id"), "early_lines", "late", "n_words"
     )
