@@ -158,7 +158,7 @@ def near_duplicates(
     columns pass through untouched. An empty table gives no rows.
     """
     prints = materialize(add_fingerprints(docs, shingle_words, text_col), "fingerprints")
-    first = prints.groupBy("fingerprint").agg(F.min(id_col).alias("first_id"))
+    first = materialize(prints.groupBy("fingerprint").agg(F.min(id_col).alias("first_id")), "distinct-fingerprints")
     roots = connected_components(fingerprint_links(first, max_bits)).withColumnRenamed("node", "fingerprint")
     linked = first.join(roots, "fingerprint")
     smallest = linked.groupBy("root").agg(F.min("first_id").alias("reached_id"))
@@ -166,7 +166,8 @@ def near_duplicates(
     component = first.join(reached, "fingerprint", "left").select(
         "fingerprint", F.coalesce("reached_id", "first_id").alias("component_id")
     )
-    return prints.join(component, "fingerprint").select(*prints.columns, "component_id")
+    # Written, so that the last join stands alone and Spark can split a fingerprint that many copies share.
+    return prints.join(materialize(component, "components"), "fingerprint").select(*prints.columns, "component_id")
 
 
 def fingerprint_text(fingerprint: str = "fingerprint"):
