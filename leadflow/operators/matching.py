@@ -142,11 +142,3 @@ def exclusive_keys(a: DataFrame, b: DataFrame, key: str, labels: tuple[str, str]
     return presence.filter(F.col("_a") != F.col("_b")).select(
         key, F.when(F.col("_a"), F.lit(labels[0])).otherwise(F.lit(labels[1])).alias("side")
     )
-
-
-def union_records(*frames: DataFrame) -> DataFrame:
-    """Append frames whose columns differ, padding absent columns with NULL."""
-    result = frames[0]
-    for frame in frames[1:]:
-        result = result.unionByName(frame, allowMissingColumns=True)
-    return result

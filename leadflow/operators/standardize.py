@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from leadflow.functions.text import is_blank
 
 
-def select_fields(df: DataFrame, fields: list[str]) -> DataFrame:
-    """Project a caller-supplied list of fields."""
-    return df.select(*fields)
-
-
 def drop_opt_outs(df: DataFrame, flag: str = "DoNotCall") -> DataFrame:
     """Remove rows whose opt-out flag is true; NULL and false are kept.
 
@@ -24,11 +19,6 @@ def drop_opt_outs(df: DataFrame, flag: str = "DoNotCall") -> DataFrame:
     return df.filter(~F.col(flag).eqNullSafe(F.lit(True)))
 
 
-def opted_out(df: DataFrame, flag: str = "DoNotCall") -> DataFrame:
-    """The rows whose opt-out flag is true."""
-    return df.filter(F.col(flag).eqNullSafe(F.lit(True)))
-
-
 def tag_source(df: DataFrame, flags: dict[str, bool | None], source: str | None) -> DataFrame:
     """Add constant provenance columns: the given boolean flags and ``Source``."""
     columns = {name: F.lit(value).cast("boolean") for name, value in flags.items()}

@@ -102,7 +102,8 @@ def merge_batch(
 
     Matched rows keep ``LeadID`` and the stored key spelling; every loaded
     column takes the batch value, NULL included, except the ``preserve``
-    columns. Unmatched target rows are unchanged and never deleted.
+    columns. Columns that are not loaded keep their stored value, and are NULL
+    on insert. Unmatched target rows are unchanged and never deleted.
     Unmatched batch rows are inserted with their new id; NULL
     ``default_false`` flags of inserted rows are stored as false.
     ``_action`` is insert, update, unchanged (batch rows) or keep (target
@@ -120,6 +121,9 @@ def merge_batch(
             return F.when(in_t, F.col("t.LeadID")).otherwise(F.col("b.LeadID"))
         if c == key:
             return F.when(in_t, F.col(f"t.{key}")).otherwise(F.col(f"b.{key}"))
+        if c not in loaded:
+            absent = F.lit(False) if c in default_false else F.lit(None)
+            return F.when(in_t, F.col(f"t.{c}")).otherwise(absent)
         if c in preserve:
             return F.when(in_t, F.col(f"t.{c}")).otherwise(F.col(f"b.{c}"))
         new = F.col(f"b.{c}")

@@ -12,6 +12,7 @@ recomputation of the whole lineage.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -66,7 +67,8 @@ def run_leads_job(
     """
     spark = pages.sparkSession
     as_of = (as_of or dt.datetime.now()).replace(microsecond=0, tzinfo=None)
-    run_folder = run_folder or new_work_path(spark, "leads-run")
+    # Each attempt writes to a folder of its own, so a stopped run can be started again.
+    run_folder = f"{run_folder.rstrip('/')}/attempt-{uuid.uuid4().hex}" if run_folder else new_work_path(spark, "leads-run")
 
     contacts = crm_contact_extract(pages)
     # The profile (ten joins and a grouping) feeds four outputs; it is

@@ -20,10 +20,12 @@ def crm_contact_extract(pages: DataFrame, fields: list[str] | None = None) -> Da
     """Contacts of every saved page that have not opted out, tagged as CRM.
 
     Each record occurrence is its own row; re-fetched pages are not
-    deduplicated here. Values stay exactly as stored.
+    deduplicated here. Values stay exactly as stored. Opted-out contacts are
+    dropped whether or not ``fields`` names the opt-out column.
     """
-    contacts = contact_records(pages, fields or CRM_RECORD_FIELDS)
-    return tag_source(drop_opt_outs(contacts), {CRM_FLAG: True}, SOURCE_CRM)
+    fields = list(fields or CRM_RECORD_FIELDS)
+    contacts = contact_records(pages, list(dict.fromkeys([*fields, "DoNotCall"])))
+    return tag_source(drop_opt_outs(contacts).select(*fields), {CRM_FLAG: True}, SOURCE_CRM)
 
 
 def erp_customer_profile(tables: ErpTables, as_of: dt.datetime, exact_order_count: bool = False) -> DataFrame:

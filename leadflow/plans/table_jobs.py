@@ -389,7 +389,7 @@ def leads_not_in_sources(spark: SparkSession, folder: str) -> DataFrame:
     review: loads never delete leads."""
     crm, _ = U.keyed_crm(contact_records(_pages(spark, folder)))
     erp, _ = U.keyed_erp(_profile(spark, folder))
-    known = crm.select(F.col("_email").alias("_k")).unionByName(erp.select(F.col("_email").alias("_k")))
+    known = crm.select(F.col("_email").alias("_k")).unionByName(erp.select(F.col("_email").alias("_k"))).distinct()
     return (
         _warehouse(spark, folder)
         .withColumn("_k", match_key("Email"))
@@ -419,7 +419,7 @@ def assign_lead_ids(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Each unified lead labelled insert, update or unchanged, with its id."""
     target = _warehouse(spark, folder)
-    batch = _unified(spark, folder).leads
+    batch = materialize(_unified(spark, folder).leads, "leads-batch")
     return preview(target, batch, assign_ids(batch, target, base=max_lead_id(target)))
 
 

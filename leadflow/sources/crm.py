@@ -26,9 +26,10 @@ def read_crm_json(spark: SparkSession, path: str) -> DataFrame:
     """Raw query responses landed as JSON files, one response per file.
 
     A response is an object with a ``records`` array; a response without one
-    contributes no records. Missing page fields read as NULL.
+    contributes no records. Missing page fields read as NULL. A response that
+    was cut short fails the read, with an error that names its file.
     """
-    return spark.read.schema(CRM_PAGE_SCHEMA).option("multiLine", True).json(path)
+    return spark.read.schema(CRM_PAGE_SCHEMA).option("multiLine", True).option("mode", "FAILFAST").json(path)
 
 
 def _records(fields: list[str]):

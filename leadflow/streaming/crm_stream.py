@@ -105,13 +105,21 @@ def upsert_contacts_stream(
     return writer.start()
 
 
+def pages_source(spark: SparkSession, folder: str) -> dict[str, str | None]:
+    """The saved pages of a table folder as stream options: their own folder, or a single file beside other tables."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{PAGES_FILE}")
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return {"source": path.toString(), "file_pattern": None}
+    return {"source": folder, "file_pattern": PAGES_FILE}
+
+
 def crm_contacts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the folder's saved pages as a stream, run it to completion,
     then restart it from its checkpoint (which finds nothing new); returns
     everything the sink committed."""
     output, checkpoint = new_work_path(spark, "crm-contacts"), new_work_path(spark, "crm-contacts-checkpoint")
     for _ in range(2):
-        query = contacts_stream(spark, folder, output, checkpoint, file_pattern=PAGES_FILE)
+        query = contacts_stream(spark, output=output, checkpoint=checkpoint, **pages_source(spark, folder))
         query.awaitTermination()
     return spark.read.parquet(output)
 
@@ -123,13 +131,12 @@ def incremental_leads_stream(spark: SparkSession, folder: str) -> DataFrame:
     table.attach(f"{folder.rstrip('/')}/warehouse_leads.parquet")
     query = upsert_contacts_stream(
         spark,
-        folder,
-        ErpTables.from_folder(spark, folder),
-        table,
-        new_work_path(spark, "leads-stream-checkpoint"),
-        RUN_AS_OF,
+        erp=ErpTables.from_folder(spark, folder),
+        table=table,
+        checkpoint=new_work_path(spark, "leads-stream-checkpoint"),
+        as_of=RUN_AS_OF,
         max_files_per_trigger=1,
-        file_pattern=PAGES_FILE,
+        **pages_source(spark, folder),
     )
     query.awaitTermination()
     return table.read()
