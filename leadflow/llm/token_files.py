@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -12,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadflow.llm.bpe import TextEncoder, id_lists
+from leadflow.llm.bpe import TextEncoder, byte_alphabet, id_lists
 
 _ORC_OPTIONS = {
     "compression": "zstd",
@@ -29,7 +30,9 @@ def library_text_encoder(spec: str) -> TextEncoder:
     """Encodes with the tokenizers library, each distinct word once per cache."""
 
     def word_encoder(_, tokenizer):
-        return lambda word: np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        model, alphabet = tokenizer.model, byte_alphabet()
+        # Words come normalised and split already, so the tokenizer's model alone is needed.
+        return lambda word: array("I", [t.id for t in model.tokenize("".join([alphabet[b] for b in word.encode()]))]).tobytes()
 
     return TextEncoder(spec, word_encoder)
 
