@@ -90,7 +90,11 @@ def common_blocks(early: list[int], late: list[int], late_words: list[int], min_
 
 
 def _line_runs(lines: Column, min_words: int) -> Column:
-    """Per line, a hash of it and the lines behind it up to ``min_words`` words; null where too few follow."""
+    """Hashes of each line with the lines behind it, up to ``min_words`` words; wordless lines are passed over.
+
+    Every line left has a word, so ``min_words`` lines always reach that number if enough text follows.
+    """
+    lines = F.filter(lines, lambda x: x["n_words"] > 0)
     grown = F.transform(
         lines,
         lambda line, i: F.aggregate(

@@ -96,3 +96,9 @@ def test_odd_rows(spark):
         (3, None, "d", 0, []), (4, "", None, 0, []), (None, other, "e", 0, []), (5, "", "f", 1, [1]),
     ], key=repr)
     assert remove_repeated_blocks(df.limit(0)).collect() == []
+
+
+def test_block_of_words_between_empty_lines(spark):
+    block = "\n\n".join(f"z{i}" for i in range(25))
+    df = spark.createDataFrame([(1, f"{block}\nfirst"), (2, f"{block}\nsecond")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in remove_repeated_blocks(df).collect()} == {1: f"{block}\nfirst", 2: "second"}
