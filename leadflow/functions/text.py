@@ -10,14 +10,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# The characters with the Unicode White_Space property: tab to carriage
-# return, space, next line, no-break space, ogham space mark, en quad to hair
-# space, line and paragraph separators, narrow no-break space, medium
-# mathematical space and ideographic space.
+# Unicode white space: tab to carriage return, the four information separators,
+# space, next line, no-break space, ogham space mark, en quad to hair space, line
+# and paragraph separators, narrow no-break space, medium mathematical space and
+# ideographic space.
 UNICODE_WHITESPACE = "".join(
     chr(c)
     for c in [
-        0x0009, 0x000A, 0x000B, 0x000C, 0x000D, 0x0020, 0x0085, 0x00A0, 0x1680,
+        0x0009, 0x000A, 0x000B, 0x000C, 0x000D, 0x001C, 0x001D, 0x001E, 0x001F,
+        0x0020, 0x0085, 0x00A0, 0x1680,
         0x2000, 0x2001, 0x2002, 0x2003, 0x2004, 0x2005, 0x2006, 0x2007, 0x2008,
         0x2009, 0x200A, 0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
     ]

@@ -23,9 +23,10 @@ from leadflow.plans.extract import crm_contact_extract, erp_customer_profile, pr
 from leadflow.plans.load import LoadResult, load_leads
 from leadflow.plans.unify import unify_leads
 from leadflow.plans.validate import enforce, validate_leads
+from leadflow.schemas import PROFILE_SCHEMA
 from leadflow.session import new_work_path
 from leadflow.sources.leads_table import LeadsTable
-from leadflow.sources.tables import ErpTables
+from leadflow.sources.tables import ErpTables, source_or_empty
 
 
 @dataclass
@@ -48,7 +49,7 @@ class JobOutputs:
 
 def run_leads_job(
     pages: DataFrame,
-    erp: ErpTables,
+    erp: ErpTables | None,
     table: LeadsTable,
     as_of: dt.datetime | None = None,
     run_folder: str | None = None,
@@ -58,7 +59,8 @@ def run_leads_job(
 ) -> JobOutputs:
     """Run extract, unify, report and load once; return the run's outputs.
 
-    ``as_of`` defaults to the current time, read once. Rows of the sources
+    Without ``erp`` (the system is unavailable) the run has the CRM's leads
+    alone. ``as_of`` defaults to the current time, read once. Rows of the sources
     whose email is blank are written to ``rejected`` (the quarantine). The
     report never blocks the load unless ``fail_on`` names checks that must
     find nothing (see ``leadflow.plans.validate.enforce``). With ``history``
@@ -73,7 +75,8 @@ def run_leads_job(
     contacts = crm_contact_extract(pages)
     # The profile (ten joins and a grouping) feeds four outputs; it is
     # written once and every later step reads the written rows.
-    erp_customer_profile(erp, as_of).write.parquet(f"{run_folder}/profile")
+    extracted = erp_customer_profile(erp, as_of) if erp else source_or_empty(spark, None, PROFILE_SCHEMA)
+    extracted.write.parquet(f"{run_folder}/profile")
     profile = spark.read.parquet(f"{run_folder}/profile")
     profile_completeness(profile).write.parquet(f"{run_folder}/profile_completeness")
     unified = unify_leads(contacts, profile, as_of)

@@ -12,9 +12,9 @@ complete statement.
 
 from __future__ import annotations
 
-# Unicode White_Space as an RE2 class: tab to carriage return, next line and
-# every space, line and paragraph separator.
-_WS = r"[\t\n\x{0B}\f\r\x{85}\p{Z}]"
+# Unicode white space as an RE2 class: tab to carriage return, information
+# separators, next line and every space, line and paragraph separator.
+_WS = r"[\t\n\x{0B}\f\r\x{1C}-\x{1F}\x{85}\p{Z}]"
 
 
 def _lower(expr: str) -> str:
@@ -454,3 +454,57 @@ FROM ({UNIFIED_LEADS_SQL}) u JOIN warehouse_leads w ON {_lower('w.Email')} = u.E
 WHERE w.{c} IS DISTINCT FROM u.{c}"""
     for c in _CHANGE_COLUMNS
 )
+
+_FETCHED = "fetched_at DESC, page_id DESC, position DESC"
+_LATEST_CONTACT = f"""
+SELECT *, {_norm('Email')} AS k
+FROM (SELECT * FROM ({CRM_PAGE_RECORDS_SQL})
+      QUALIFY coalesce(Id, '') = '' OR row_number() OVER (PARTITION BY Id ORDER BY {_FETCHED}) = 1)
+WHERE DoNotCall IS DISTINCT FROM true AND coalesce({_norm('Email')}, '') <> ''
+QUALIFY row_number() OVER (PARTITION BY {_norm('Email')} ORDER BY {_FETCHED}) = 1
+"""
+UNIFIED_LEADS_LATEST_CONTACT_SQL = _unified(_LATEST_CONTACT, _erp_first(True))
+
+_SUPPLIED = ["FirstName", "LastName", "FullName", "Phone", "ModifiedDate"]
+
+
+def _supplied(matched: str) -> str:
+    flags = {"isSalesforce": "false", "isSalesLT": "false"}
+    new = ", ".join(f"u.{c}" if c in _SUPPLIED else flags.get(c, "NULL") for c in _LOADED)
+    return f"""
+SELECT w.LeadID, w.Email, {matched}
+FROM warehouse_leads w LEFT JOIN ({UNIFIED_LEADS_SQL}) u ON {_lower('w.Email')} = u.Email
+UNION ALL
+SELECT n.LeadID, u.Email, {new} FROM ({UNIFIED_LEADS_SQL}) u JOIN ({ASSIGN_LEAD_IDS_SQL}) n ON n.Email = u.Email
+"""
+
+
+LOADED_SUPPLIED_COLUMNS_SQL = _supplied(
+    ", ".join(f"CASE WHEN u.Email IS NULL THEN w.{c} ELSE u.{c} END AS {c}" if c in _SUPPLIED else f"w.{c}" for c in _LOADED)
+)
+
+_VERSIONED = ", ".join(_CHANGE_COLUMNS)
+_VERSION_CHANGED = " OR ".join(f"a.{c} IS DISTINCT FROM b.{c}" for c in _CHANGE_COLUMNS)
+
+LEAD_VERSION_HISTORY_SQL = f"""
+WITH a AS ({UPSERTED_LEADS_TARGET_SQL}), b AS (SELECT * FROM warehouse_leads),
+changed AS (SELECT a.LeadID, b.LeadID IS NULL AS is_new FROM a LEFT JOIN b ON a.LeadID = b.LeadID WHERE b.LeadID IS NULL OR {_VERSION_CHANGED})
+SELECT LeadID, Email, {_VERSIONED}, ModifiedDate AS valid_from,
+       CASE WHEN LeadID IN (SELECT LeadID FROM changed) THEN {_RUN} END AS valid_to,
+       LeadID NOT IN (SELECT LeadID FROM changed) AS is_current
+FROM b
+UNION ALL
+SELECT LeadID, Email, {_VERSIONED}, {_RUN}, NULL, true FROM a WHERE LeadID IN (SELECT LeadID FROM changed)
+"""
+
+LEAD_PURCHASE_SCORES_SQL = f"""
+WITH p AS (SELECT DISTINCT {_norm('EmailAddress')} AS Email, CustomerID FROM ({ERP_PROFILE_SQL})),
+o AS (SELECT Email, count(*) AS n, max(OrderDate) AS last, CAST(round(sum(CAST(TotalDue AS DECIMAL(24,6))), 2) AS DOUBLE) AS due
+      FROM p JOIN sales_order_header USING (CustomerID) GROUP BY Email),
+s AS (SELECT u.Email, n, last, due, count(*) OVER () AS leads, rank() OVER (ORDER BY last) - 1 AS r,
+             rank() OVER (ORDER BY n) - 1 AS f, rank() OVER (ORDER BY due) - 1 AS m
+      FROM ({UNIFIED_LEADS_SQL}) u JOIN o ON o.Email = u.Email)
+SELECT u.Email, u.Source, CAST(coalesce(n, 0) AS BIGINT) AS order_count, last AS last_order_date, due AS total_due,
+       1 + 5 * r // leads AS recency, 1 + 5 * f // leads AS frequency, 1 + 5 * m // leads AS monetary
+FROM ({UNIFIED_LEADS_SQL}) u LEFT JOIN s ON s.Email = u.Email
+"""

@@ -19,11 +19,13 @@ from leadflow.functions.audit import format_for_export
 from leadflow.functions.text import normalize_email
 from leadflow.operators import profile as P
 from leadflow.operators import quality as Q
+from leadflow.operators.history import read_history, record_versions, start_history
 from leadflow.operators.matching import common_keys, dedup_by_priority as dedup_rows, exclusive_keys, key_presence, last_per_key
 from leadflow.operators.standardize import harmonize_source
 from leadflow.operators.warehouse import assign_lead_ids as assign_ids
 from leadflow.operators.warehouse import changed_fields, match_key, max_lead_id, upsert_preview as preview
 from leadflow.plans import extract as X
+from leadflow.plans import insights as I
 from leadflow.plans import unify as U
 from leadflow.plans.daily_job import run_leads_job
 from leadflow.plans.load import load_leads as load_into
@@ -193,6 +195,12 @@ def unify_leads_erp_only(spark: SparkSession, folder: str) -> DataFrame:
     return U.unify_leads(crm, _profile(spark, folder), RUN_AS_OF).leads
 
 
+def unify_leads_latest_contact(spark: SparkSession, folder: str) -> DataFrame:
+    """Unified leads in which the most recently fetched contact represents each CRM email."""
+    contacts = I.latest_contacts(page_records(_pages(spark, folder)))
+    return U.unify_leads(contacts, _profile(spark, folder), RUN_AS_OF).leads
+
+
 def unify_leads_export(spark: SparkSession, folder: str) -> DataFrame:
     """Unified leads as text-ready records: timestamps as text, no NaN."""
     return format_for_export(_unified(spark, folder).leads)
@@ -407,6 +415,27 @@ def lead_field_changes(spark: SparkSession, folder: str) -> DataFrame:
     return changed_fields(_warehouse(spark, folder), _unified(spark, folder).leads, columns)
 
 
+# ---- questions about leads -------------------------------------------------
+
+
+def lead_purchase_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each lead's orders, with scores for how recently, how often and for how much it bought."""
+    profile = materialize(_profile(spark, folder), "erp-profile")
+    leads = U.unify_leads(_contacts(spark, folder), profile, RUN_AS_OF).leads
+    return I.purchase_scores(leads, profile, read_table(spark, folder, "sales_order_header"))
+
+
+def source_field_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Lead fields that the CRM and the ERP fill with different values."""
+    lookups = (read_table(spark, folder, name) for name in ("state_province", "country_region"))
+    return I.field_conflicts(first_contact_per_email(spark, folder), first_profile_per_email(spark, folder), *lookups)
+
+
+def lead_person_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """CRM contacts and ERP customers grouped by the person behind them."""
+    return I.person_groups(_contacts(spark, folder), _profile(spark, folder))
+
+
 # ---- loads ----------------------------------------------------------------
 
 
@@ -452,6 +481,32 @@ def load_leads_preserve_created(spark: SparkSession, folder: str) -> DataFrame:
     return _load(spark, folder, preserve=("CreatedDate",)).target
 
 
+def load_supplied_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The Leads target after a load that carries only names and phones; all else keeps its stored values."""
+    supplied = ["Email", "FirstName", "LastName", "FullName", "Phone", "ModifiedDate"]
+    return load_into(_unified(spark, folder).leads.select(*supplied), _table_from_folder(spark, folder)).target
+
+
+def lead_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each lead after today's load, with its period of validity."""
+    history = new_work_path(spark, "lead-versions")
+    start_history(_warehouse(spark, folder), history)
+    record_versions(_load(spark, folder).target, history, RUN_AS_OF)
+    return read_history(spark, history)
+
+
+def leads_two_day_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The target after two daily runs that share only its folder; the ERP is unavailable on the first day."""
+    root = new_work_path(spark, "lasting-leads")
+    first = LeadsTable(spark, f"leads_{uuid.uuid4().hex}", root)
+    first.create(first.new_location())
+    first.replace(_warehouse(spark, folder), first.new_location())
+    run_leads_job(_pages(spark, folder), None, first, RUN_AS_OF)
+    second = LeadsTable(spark, f"leads_{uuid.uuid4().hex}", root)
+    erp = ErpTables.from_folder(spark, folder)
+    return run_leads_job(_pages(spark, folder), erp, second, RUN_AS_OF + dt.timedelta(days=1)).target
+
+
 def load_leads_into_empty_target(spark: SparkSession, folder: str) -> DataFrame:
     """A first load: the Leads table is created and filled with the leads."""
     unified = _materialized_unified(spark, folder)

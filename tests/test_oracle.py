@@ -60,6 +60,10 @@ PAIRS = [
     (J.crm_contact_latest_record, S.CRM_CONTACT_LATEST_RECORD_SQL),
     (J.leads_not_in_sources, S.LEADS_NOT_IN_SOURCES_SQL),
     (J.lead_field_changes, S.LEAD_FIELD_CHANGES_SQL),
+    (J.unify_leads_latest_contact, S.UNIFIED_LEADS_LATEST_CONTACT_SQL),
+    (J.load_supplied_columns, S.LOADED_SUPPLIED_COLUMNS_SQL),
+    (J.lead_version_history, S.LEAD_VERSION_HISTORY_SQL),
+    (J.lead_purchase_scores, S.LEAD_PURCHASE_SCORES_SQL),
 ]
 
 
