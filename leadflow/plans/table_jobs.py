@@ -34,6 +34,7 @@ from leadflow.schemas import (
     CRM_CONTACT_SCHEMA,
     CRM_RECORD_FIELDS,
     CRM_FLAG,
+    CRM_TO_LEAD,
     ERP_FLAG,
     ERP_TO_LEAD,
     LEAD_FIELDS,
@@ -55,6 +56,9 @@ RUN_AS_OF = dt.datetime(2026, 1, 2, 0, 0, 0)
 # a relative standard error near 0.07%.
 SKETCH_LG_K = 21
 
+# How many sketches per source the last task of an approximate count merges.
+SKETCH_GROUPS = 32
+
 
 def _pages(spark: SparkSession, folder: str) -> DataFrame:
     return read_crm_pages(spark, f"{folder.rstrip('/')}/crm_contact_pages.parquet")
@@ -148,10 +152,11 @@ def profile_completeness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_source_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """The ERP profile harmonised to lead names: its email column found by
-    name ignoring case and called ``Email``, mapped fields renamed, other
-    columns passed through."""
-    return harmonize_source(_profile(spark, folder), ERP_TO_LEAD)
+    """CRM contacts and the ERP profile under common names: the email column of
+    each is found by name ignoring case and called ``Email``, mapped fields are
+    renamed, and other columns pass through (NULL where a source lacks them)."""
+    contacts = harmonize_source(_contacts(spark, folder), CRM_TO_LEAD)
+    return contacts.unionByName(harmonize_source(_profile(spark, folder), ERP_TO_LEAD), allowMissingColumns=True)
 
 
 def crm_contact_latest_record(spark: SparkSession, folder: str) -> DataFrame:
@@ -249,31 +254,34 @@ def exclusive_emails(spark: SparkSession, folder: str) -> DataFrame:
     return exclusive_keys(crm, erp, "Email", (SOURCE_CRM, SOURCE_ERP))
 
 
-def approx_distinct_emails(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct normalised emails per source, from HLL sketches."""
+def _email_sketches(spark, folder) -> DataFrame:
+    """One HLL sketch of the normalised emails per source.
+
+    Each input task's sketch is first merged with some others, so that the
+    last task merges ``SKETCH_GROUPS`` sketches per source however many tasks ran.
+    """
     crm, erp = _source_emails(spark, folder)
     tagged = crm.select(F.lit(SOURCE_CRM).alias("source"), "Email").unionByName(
         erp.select(F.lit(SOURCE_ERP).alias("source"), "Email")
     )
-    return tagged.groupBy("source").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("Email", SKETCH_LG_K)).alias("distinct_emails")
-    )
+    grouped = tagged.withColumn("_group", F.spark_partition_id() % SKETCH_GROUPS).groupBy("source", "_group")
+    partial = grouped.agg(F.hll_sketch_agg("Email", SKETCH_LG_K).alias("sketch"))
+    return partial.groupBy("source").agg(F.hll_union_agg("sketch").alias("sketch"))
+
+
+def approx_distinct_emails(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct normalised emails per source, from HLL sketches."""
+    return _email_sketches(spark, folder).select("source", F.hll_sketch_estimate("sketch").alias("distinct_emails"))
 
 
 def approx_source_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated overlap of the sources' emails by inclusion and exclusion
-    over HLL sketches: both = |CRM| + |ERP| - |CRM or ERP|. Both sketches
-    come from one aggregate over the side-tagged emails."""
-    crm, erp = _source_emails(spark, folder)
-    tagged = crm.select("Email", F.lit(True).alias("_crm")).unionByName(erp.select("Email", F.lit(False).alias("_crm")))
-    sketches = tagged.agg(
-        F.hll_sketch_agg(F.when(F.col("_crm"), F.col("Email")), SKETCH_LG_K).alias("c"),
-        F.hll_sketch_agg(F.when(~F.col("_crm"), F.col("Email")), SKETCH_LG_K).alias("e"),
-    )
-    sizes = sketches.select(
-        F.hll_sketch_estimate("c").alias("nc"),
-        F.hll_sketch_estimate("e").alias("ne"),
-        F.hll_sketch_estimate(F.hll_union("c", "e", True)).alias("nu"),
+    over HLL sketches: both = |CRM| + |ERP| - |CRM or ERP|."""
+    size = F.hll_sketch_estimate("sketch")
+    sizes = _email_sketches(spark, folder).agg(
+        F.coalesce(F.max(F.when(F.col("source") == SOURCE_CRM, size)), F.lit(0)).alias("nc"),
+        F.coalesce(F.max(F.when(F.col("source") == SOURCE_ERP, size)), F.lit(0)).alias("ne"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.lit(0)).alias("nu"),
     )
     both = F.greatest(F.lit(0), F.col("nc") + F.col("ne") - F.col("nu"))
     return sizes.select(
