@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from leadflow.operators.matching import first_per_key
 from leadflow.plans.extract import crm_contact_extract, erp_customer_profile
 from leadflow.plans.load import load_leads
-from leadflow.plans.unify import unify_leads
+from leadflow.plans.unify import ERP_FIRST_ORDER, keyed_crm, keyed_erp, unify_leads
 from leadflow.schemas import CRM_FLAG, CRM_PAGE_SCHEMA
 from leadflow.session import new_work_path
 from leadflow.sources.leads_table import LeadsTable
@@ -84,17 +85,19 @@ def upsert_contacts_stream(
 ) -> StreamingQuery:
     """Upsert each micro-batch of landed pages into the Leads table.
 
-    The ERP profile is built once when the stream starts and written to the
-    shared folder; each batch matches its contacts against the profile rows
-    of its own emails only, and loads the leads those contacts produce
-    (CRM-only or in both sources).
+    When the stream starts, the ERP profile is reduced to the row that
+    represents each email and written to the shared folder. Each batch reads
+    from it only the rows of its own emails, and loads the leads its contacts
+    produce (CRM-only or in both sources). The load rewrites the target.
     """
     profile_path = new_work_path(spark, "erp-profile")
-    erp_customer_profile(erp, as_of).write.parquet(profile_path)
+    profiles, _ = keyed_erp(erp_customer_profile(erp, as_of))
+    first_per_key(profiles, "_email", ERP_FIRST_ORDER).write.parquet(profile_path)
 
     def upsert_batch(batch: DataFrame, epoch_id: int) -> None:
         contacts = crm_contact_extract(batch)
-        profile = spark.read.parquet(profile_path)
+        emails = keyed_crm(contacts)[0].select("_email").distinct()
+        profile = spark.read.parquet(profile_path).join(emails, "_email", "left_semi").drop("_email")
         unified = unify_leads(contacts, profile, as_of)
         touched = unified.leads.filter(F.col(CRM_FLAG))
         load_leads(touched, table)
