@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from leadflow.functions.audit import run_timestamp
+from leadflow.operators.quality import flag_breakdown
 from leadflow.plans.extract import crm_contact_extract, erp_customer_profile, profile_completeness
 from leadflow.plans.load import LoadResult, load_leads
 from leadflow.plans.unify import unify_leads
 from leadflow.plans.validate import enforce, validate_leads
-from leadflow.schemas import PROFILE_SCHEMA
+from leadflow.schemas import CRM_FLAG, ERP_FLAG, PROFILE_SCHEMA
 from leadflow.session import new_work_path
 from leadflow.sources.leads_table import LeadsTable
 from leadflow.sources.tables import ErpTables, source_or_empty
@@ -87,7 +88,8 @@ def run_leads_job(
 
     unified.leads.write.parquet(f"{run_folder}/leads")
     leads = spark.read.parquet(f"{run_folder}/leads")
-    unified.overlap().write.parquet(f"{run_folder}/overlap")
+    # One lead stands for one email, so its flags give the overlap without reading the sources again.
+    flag_breakdown(leads, CRM_FLAG, ERP_FLAG).withColumnRenamed("both", "in_both").write.parquet(f"{run_folder}/overlap")
     validate_leads(leads).write.parquet(f"{run_folder}/quality_report")
     enforce(spark.read.parquet(f"{run_folder}/quality_report"), fail_on)
 

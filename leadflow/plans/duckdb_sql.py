@@ -1,10 +1,12 @@
 """Independent SQL statements of what the table jobs compute, for DuckDB.
 
-Each constant is one query over views named like the input tables. They are
-written from the job's definition, not from its Spark plan: joins multiply
-orders the naive way, first rows come from ``row_number()`` windows, and
-set relations use plain joins. The tests run them next to the Spark jobs
-and compare the rows.
+Each constant is one query over views named like the input tables. Those that
+build on ERP customers also read the view ``erp_customer_profile``, which holds
+the rows of the job of that name; that job has tests with rows worked out by
+hand instead. The statements are written from the job's definition, not from
+its Spark plan: first rows come from ``row_number()`` windows, and set
+relations use plain joins. The tests run them next to the Spark jobs and
+compare the rows.
 
 The constants are assembled from shared fragments at import time; each is a
 complete statement.
@@ -65,65 +67,17 @@ CRM_PAGE_RECORDS_SQL = (
     + " FROM (SELECT page_id, fetched_at, generate_subscripts(records, 1) AS pos, unnest(records) AS r FROM crm_contact_pages)"
 )
 
-_PROFILE_JOIN = """
-SELECT c.CustomerID, c.AccountNumber, c.StoreID, p.BusinessEntityID, p.PersonType, p.Title, p.FirstName,
-       p.MiddleName, p.LastName,
-       coalesce(p.FirstName, '') || ' ' || coalesce(p.MiddleName, '') || ' ' || coalesce(p.LastName, '') AS FullName,
-       e.EmailAddress, ph.PhoneNumber,
-       CASE ph.PhoneNumberTypeID WHEN 1 THEN 'Cell' WHEN 2 THEN 'Home' WHEN 3 THEN 'Work' END AS PhoneType,
-       a.AddressID, a.AddressLine1, a.AddressLine2, a.City, a.PostalCode, sp.Name AS StateProvince,
-       cr.Name AS Country, c.TerritoryID, st.Name AS Territory, st.CountryRegionCode,
-       o.SalesOrderID, o.OrderDate, p.ModifiedDate, c.ModifiedDate AS CustomerModifiedDate
-FROM sales_customer c
-JOIN person_person p ON c.PersonID = p.BusinessEntityID
-LEFT JOIN person_email_address e ON e.BusinessEntityID = p.BusinessEntityID
-LEFT JOIN person_phone ph ON ph.BusinessEntityID = p.BusinessEntityID
-LEFT JOIN business_entity_address bea ON bea.BusinessEntityID = p.BusinessEntityID
-LEFT JOIN person_address a ON a.AddressID = bea.AddressID
-LEFT JOIN state_province sp ON sp.StateProvinceID = a.StateProvinceID
-LEFT JOIN country_region cr ON cr.CountryRegionCode = sp.CountryRegionCode
-LEFT JOIN sales_territory st ON st.TerritoryID = c.TerritoryID
-LEFT JOIN sales_order_header o ON o.CustomerID = c.CustomerID
-"""
-
 _PROFILE_KEYS = "CustomerID, BusinessEntityID, EmailAddress, PhoneNumber, PhoneType, AddressLine1, City, StateProvince, Country, Territory"
-
-
-def _profile(count: str) -> str:
-    return f"""
-SELECT CustomerID, any_value(AccountNumber) AS AccountNumber, any_value(StoreID) AS StoreID, BusinessEntityID,
-       any_value(PersonType) AS PersonType, any_value(Title) AS Title, any_value(FirstName) AS FirstName,
-       any_value(MiddleName) AS MiddleName, any_value(LastName) AS LastName, any_value(FullName) AS FullName,
-       EmailAddress, PhoneNumber, PhoneType, AddressLine1,
-       first(AddressLine2 ORDER BY AddressID NULLS LAST) AS AddressLine2, City,
-       first(PostalCode ORDER BY AddressID NULLS LAST) AS PostalCode, StateProvince, Country,
-       any_value(TerritoryID) AS TerritoryID, Territory, any_value(CountryRegionCode) AS CountryRegionCode,
-       max(OrderDate) AS LastOrderDate, min(OrderDate) AS FirstOrderDate, {count} AS TotalOrders,
-       any_value(ModifiedDate) AS ModifiedDate, any_value(CustomerModifiedDate) AS CustomerModifiedDate,
-       true AS isSalesLT, 'ERP' AS Source, {_RUN} AS ExtractedDate
-FROM ({_PROFILE_JOIN}) j
-GROUP BY {_PROFILE_KEYS}
-"""
-
-
-ERP_PROFILE_SQL = _profile("CAST(count(SalesOrderID) AS BIGINT)")
+_TRUE_ORDERS = "(SELECT CAST(count(DISTINCT SalesOrderID) AS BIGINT) FROM sales_order_header o WHERE o.CustomerID = p.CustomerID)"
 
 ERP_PROFILE_EXACT_ORDERS_SQL = f"""
-SELECT {_PROFILE_KEYS}, LastOrderDate, FirstOrderDate, TotalOrders
-FROM ({_profile("CAST(count(DISTINCT SalesOrderID) AS BIGINT)")})
+SELECT {_PROFILE_KEYS}, LastOrderDate, FirstOrderDate, {_TRUE_ORDERS} AS TotalOrders FROM erp_customer_profile p
 """
 
 ORDER_COUNT_INFLATION_SQL = f"""
-SELECT p.CustomerID, p.BusinessEntityID, p.EmailAddress, p.PhoneNumber, p.AddressLine1,
-       p.TotalOrders AS profile_orders, x.TotalOrders AS true_orders
-FROM ({ERP_PROFILE_SQL}) p
-JOIN ({ERP_PROFILE_EXACT_ORDERS_SQL}) x
-  ON p.CustomerID IS NOT DISTINCT FROM x.CustomerID AND p.BusinessEntityID IS NOT DISTINCT FROM x.BusinessEntityID
- AND p.EmailAddress IS NOT DISTINCT FROM x.EmailAddress AND p.PhoneNumber IS NOT DISTINCT FROM x.PhoneNumber
- AND p.PhoneType IS NOT DISTINCT FROM x.PhoneType AND p.AddressLine1 IS NOT DISTINCT FROM x.AddressLine1
- AND p.City IS NOT DISTINCT FROM x.City AND p.StateProvince IS NOT DISTINCT FROM x.StateProvince
- AND p.Country IS NOT DISTINCT FROM x.Country AND p.Territory IS NOT DISTINCT FROM x.Territory
-WHERE p.TotalOrders <> x.TotalOrders
+SELECT CustomerID, BusinessEntityID, EmailAddress, PhoneNumber, AddressLine1, TotalOrders AS profile_orders,
+       {_TRUE_ORDERS} AS true_orders
+FROM erp_customer_profile p WHERE profile_orders <> true_orders
 """
 
 CUSTOMER_ORDER_HISTORY_SQL = """
@@ -148,7 +102,7 @@ GROUP BY Email HAVING count(DISTINCT BusinessEntityID) >= 2
 PROFILE_COMPLETENESS_SQL = f"""
 SELECT CAST(count(*) AS BIGINT) AS total_rows, CAST(count(EmailAddress) AS BIGINT) AS with_email,
        CAST(count(PhoneNumber) AS BIGINT) AS with_phone, CAST(count(AddressLine1) AS BIGINT) AS with_address
-FROM ({ERP_PROFILE_SQL})
+FROM erp_customer_profile
 """
 
 _CRM_ORDER = ", ".join(f"{f} ASC NULLS LAST" for f in _RECORD_FIELDS)
@@ -172,7 +126,7 @@ def _erp_first(normalize: bool) -> str:
     return f"""
 SELECT * FROM (
   SELECT *, row_number() OVER (PARTITION BY k ORDER BY {_ERP_ORDER}) AS rn
-  FROM (SELECT *, {key} AS k FROM ({ERP_PROFILE_SQL})) WHERE {keep}
+  FROM (SELECT *, {key} AS k FROM erp_customer_profile) WHERE {keep}
 ) WHERE rn = 1
 """
 
@@ -228,7 +182,7 @@ FROM ({_erp_first(True)})
 """
 
 _CRM_KEYS = f"SELECT DISTINCT {_norm('Email')} AS k FROM ({CRM_CONTACTS_SQL})"
-_ERP_KEYS = f"SELECT DISTINCT {_norm('EmailAddress')} AS k FROM ({ERP_PROFILE_SQL})"
+_ERP_KEYS = f"SELECT DISTINCT {_norm('EmailAddress')} AS k FROM erp_customer_profile"
 
 SOURCE_OVERLAP_COUNTS_SQL = f"""
 SELECT CAST(count(*) FILTER (WHERE c.k IS NOT NULL AND e.k IS NOT NULL) AS BIGINT) AS in_both,
@@ -258,7 +212,7 @@ FROM ({_ALL_RECORDS})
 UNION ALL
 SELECT EmailAddress, NULL, CustomerID, FirstName, LastName, FullName, PhoneNumber, AddressLine1, City,
        StateProvince, PostalCode, Country, NULL, NULL, true, 'ERP'
-FROM ({ERP_PROFILE_SQL})
+FROM erp_customer_profile
 """
 
 _TAGGED_ORDER = "Id ASC NULLS LAST, CustomerID ASC NULLS LAST, " + ", ".join(
@@ -280,7 +234,7 @@ BLANK_EMAIL_REJECTS_SQL = f"""
 SELECT 'Salesforce' AS Source, Id, CAST(NULL AS BIGINT) AS CustomerID, Email AS raw_email
 FROM ({CRM_CONTACTS_SQL}) WHERE {_is_blank("Email")}
 UNION ALL
-SELECT 'ERP', NULL, CustomerID, EmailAddress FROM ({ERP_PROFILE_SQL}) WHERE {_is_blank("EmailAddress")}
+SELECT 'ERP', NULL, CustomerID, EmailAddress FROM erp_customer_profile WHERE {_is_blank("EmailAddress")}
 """
 
 EMAIL_DUPLICATE_COUNTS_SQL = f"""
@@ -438,7 +392,7 @@ CRM_CONTACT_LATEST_RECORD_SQL = (
 _ALL_SOURCE_KEYS = f"""
 SELECT {_norm("Email")} AS k FROM ({_ALL_RECORDS})
 UNION ALL
-SELECT {_norm("EmailAddress")} FROM ({ERP_PROFILE_SQL})
+SELECT {_norm("EmailAddress")} FROM erp_customer_profile
 """
 
 LEADS_NOT_IN_SOURCES_SQL = f"""
@@ -498,7 +452,7 @@ SELECT LeadID, Email, {_VERSIONED}, {_RUN}, NULL, true FROM a WHERE LeadID IN (S
 """
 
 LEAD_PURCHASE_SCORES_SQL = f"""
-WITH p AS (SELECT DISTINCT {_norm('EmailAddress')} AS Email, CustomerID FROM ({ERP_PROFILE_SQL})),
+WITH p AS (SELECT DISTINCT {_norm('EmailAddress')} AS Email, CustomerID FROM erp_customer_profile),
 o AS (SELECT Email, count(*) AS n, max(OrderDate) AS last, CAST(round(sum(CAST(TotalDue AS DECIMAL(24,6))), 2) AS DOUBLE) AS due
       FROM p JOIN sales_order_header USING (CustomerID) GROUP BY Email),
 s AS (SELECT u.Email, n, last, due, count(*) OVER () AS leads, rank() OVER (ORDER BY last) - 1 AS r,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from leadflow.functions.audit import run_timestamp
@@ -28,6 +28,14 @@ def crm_contact_extract(pages: DataFrame, fields: list[str] | None = None) -> Da
     return tag_source(drop_opt_outs(contacts).select(*fields), {CRM_FLAG: True}, SOURCE_CRM)
 
 
+def _contact_point_rows(tables: ErpTables, orders: DataFrame) -> DataFrame:
+    """One row per customer, email, phone and address link, with the customer's ``orders``."""
+    customer = tables.customer.select("CustomerID", "PersonID", "StoreID", "TerritoryID", "AccountNumber", "ModifiedDate")
+    customer = P.join_territory(P.join_customer_orders(customer, orders), tables.territory)
+    rows = P.join_contact_points(P.join_customer_person(customer, tables.person), tables.email, tables.phone)
+    return P.join_addresses(rows, P.address_rows(tables.bridge, tables.address, tables.state, tables.country))
+
+
 def erp_customer_profile(tables: ErpTables, as_of: dt.datetime, exact_order_count: bool = False) -> DataFrame:
     """Customers denormalised with person, contact points, regions and orders.
 
@@ -35,12 +43,7 @@ def erp_customer_profile(tables: ErpTables, as_of: dt.datetime, exact_order_coun
     address line, city, province, country, territory); see
     ``leadflow.operators.profile`` for the plan shape.
     """
-    orders = P.customer_orders(tables.orders, exact=exact_order_count)
-    customer = tables.customer.select("CustomerID", "PersonID", "StoreID", "TerritoryID", "AccountNumber", "ModifiedDate")
-    customer = P.join_territory(P.join_customer_orders(customer, orders), tables.territory)
-    rows = P.join_customer_person(customer, tables.person)
-    rows = P.join_contact_points(rows, tables.email, tables.phone)
-    rows = P.join_addresses(rows, P.address_rows(tables.bridge, tables.address, tables.state, tables.country))
+    rows = _contact_point_rows(tables, P.customer_orders(tables.orders, exact=exact_order_count))
     grouped = P.order_history(rows, exact_order_count=exact_order_count)
     return P.project_customer_profile(grouped, run_timestamp(as_of))
 
@@ -52,6 +55,17 @@ def profile_completeness(profile: DataFrame) -> DataFrame:
     )
 
 
+def observe_completeness(profile: DataFrame, counts: Observation) -> DataFrame:
+    """``profile``, whose completeness ``counts`` holds once it has been written or collected."""
+    return profile.observe(
+        counts,
+        F.count(F.lit(1)).alias("total_rows"),
+        F.count("EmailAddress").alias("with_email"),
+        F.count("PhoneNumber").alias("with_phone"),
+        F.count("AddressLine1").alias("with_address"),
+    )
+
+
 def profile_order_counts(tables: ErpTables, as_of: dt.datetime) -> DataFrame:
     """Each profile row's fanned-out order count next to the customer's true one.
 
@@ -65,12 +79,7 @@ def profile_order_counts(tables: ErpTables, as_of: dt.datetime) -> DataFrame:
         F.min("OrderDate").alias("FirstOrderDate"),
         F.max("OrderDate").alias("LastOrderDate"),
     )
-    customer = tables.customer.select("CustomerID", "PersonID", "StoreID", "TerritoryID", "AccountNumber", "ModifiedDate")
-    customer = P.join_territory(P.join_customer_orders(customer, orders), tables.territory)
-    rows = P.join_customer_person(customer, tables.person)
-    rows = P.join_contact_points(rows, tables.email, tables.phone)
-    rows = P.join_addresses(rows, P.address_rows(tables.bridge, tables.address, tables.state, tables.country))
-    grouped = P.order_history(rows, exact_order_count=False, carry=("true_orders",))
+    grouped = P.order_history(_contact_point_rows(tables, orders), carry=("true_orders",))
     return grouped.select(
         "CustomerID",
         "BusinessEntityID",

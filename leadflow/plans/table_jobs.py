@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.functions.audit import format_for_export
@@ -104,9 +104,10 @@ def crm_page_records(spark: SparkSession, folder: str) -> DataFrame:
     return page_records(_pages(spark, folder))
 
 
-def erp_customer_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """The denormalised ERP customer profile with order history."""
-    return _profile(spark, folder)
+def erp_customer_profile(spark: SparkSession, folder: str, counts: Observation | None = None) -> DataFrame:
+    """The denormalised ERP customer profile with order history; ``counts``
+    takes its rows in total and with an email, a phone and an address."""
+    return X.observe_completeness(_profile(spark, folder), counts or Observation())
 
 
 def erp_profile_exact_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,9 +173,10 @@ def crm_contact_latest_record(spark: SparkSession, folder: str) -> DataFrame:
 # ---- unification ----------------------------------------------------------
 
 
-def unify_leads(spark: SparkSession, folder: str) -> DataFrame:
-    """One lead per normalised email from CRM contacts and ERP profiles."""
-    return _unified(spark, folder).leads
+def unify_leads(spark: SparkSession, folder: str, counts: U.UnifyCounts | None = None) -> DataFrame:
+    """One lead per normalised email from CRM contacts and ERP profiles;
+    ``counts`` takes the rejected source rows and the overlap of the sources."""
+    return _unified(spark, folder, counts=counts or U.UnifyCounts()).leads
 
 
 def unify_leads_stored_erp_emails(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ import datetime as dt
 import warnings
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -113,6 +113,21 @@ def rejected_rows(crm_rejected: DataFrame, erp_rejected: DataFrame) -> DataFrame
     return c.unionByName(e)
 
 
+class UnifyCounts:
+    """Counts of one unification, gathered while its leads are written or collected."""
+
+    def __init__(self) -> None:
+        self.crm, self.erp, self.leads = Observation(), Observation(), Observation()
+
+    def values(self) -> dict[str, int]:
+        """Rows rejected for a blank email in each source, and emails in both or one of them.
+
+        Waits until the leads have been written or collected.
+        """
+        rejected = {f"{name}_rejected": source.get["rejected"] for name, source in (("crm", self.crm), ("erp", self.erp))}
+        return {**rejected, **self.leads.get}
+
+
 @dataclass
 class Unified:
     """The unified leads with the side outputs of the same plan."""
@@ -156,6 +171,7 @@ def unify_leads(
     as_of: dt.datetime,
     normalize_secondary: bool = True,
     opted_out_emails: DataFrame | None = None,
+    counts: UnifyCounts | None = None,
 ) -> Unified:
     """Merge CRM contacts and ERP profile rows into one lead per email.
 
@@ -168,9 +184,13 @@ def unify_leads(
     CRM side is normalised), so an ERP email with capitals stays apart from
     its CRM twin. ``opted_out_emails`` (column ``Email``, normalised)
     removes those emails from the result whichever source has them. A
-    source without an email column counts as empty.
+    source without an email column counts as empty. ``counts`` is filled when
+    the leads are written or collected, without another pass.
     """
     crm, erp = usable_sources(crm, erp)
+    if counts:
+        crm = crm.observe(counts.crm, F.count_if(is_blank("Email")).alias("rejected"))
+        erp = erp.observe(counts.erp, F.count_if(is_blank("EmailAddress")).alias("rejected"))
     crm_kept, crm_rejected = keyed_crm(crm, True)
     erp_kept, erp_rejected = keyed_erp(erp, normalize_secondary)
 
@@ -207,6 +227,13 @@ def unify_leads(
     )
     if opted_out_emails is not None:
         leads = leads.join(opted_out_emails.select("Email").distinct(), "Email", "left_anti")
+    if counts:
+        leads = leads.observe(
+            counts.leads,
+            F.count_if(F.col(CRM_FLAG) & F.col(ERP_FLAG)).alias("in_both"),
+            F.count_if(~F.col(ERP_FLAG)).alias("crm_only"),
+            F.count_if(~F.col(CRM_FLAG)).alias("erp_only"),
+        )
 
     presence = key_presence(
         {"crm": crm_kept.select(F.col("_email").alias("Email")), "erp": erp_kept.select(F.col("_email").alias("Email"))},
@@ -253,6 +280,7 @@ def tagged_sources(contacts: DataFrame, profile: DataFrame) -> DataFrame:
 
 __all__ = [
     "Unified",
+    "UnifyCounts",
     "crm_key",
     "erp_key",
     "first_contact_per_email",

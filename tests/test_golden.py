@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from leadflow.operators.quality import opt_out_violations
 from leadflow.operators.standardize import drop_opt_outs
 from leadflow.plans.load import load_leads
-from leadflow.plans.unify import unify_leads
+from leadflow.plans.unify import UnifyCounts, unify_leads
 from leadflow.plans.validate import validate_leads
 from leadflow.session import new_work_path
 from leadflow.sources.leads_table import LeadsTable
@@ -78,6 +78,12 @@ def test_unification(spark, sources):
     assert (overlap.in_both, overlap.crm_only, overlap.erp_only) == (4, 1, 2)
 
 
+def test_counts_come_with_the_leads(sources):
+    counts = UnifyCounts()
+    unify_leads(*sources, AS_OF, counts=counts).leads.collect()
+    assert counts.values() == {"crm_rejected": 2, "erp_rejected": 1, "in_both": 4, "crm_only": 1, "erp_only": 2}
+
+
 def test_unification_without_erp_normalisation(spark, sources):
     crm, erp = sources
     leads = unify_leads(crm, erp, AS_OF, normalize_secondary=False).leads

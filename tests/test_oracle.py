@@ -5,6 +5,7 @@ import pytest
 
 from leadflow.plans import duckdb_sql as S
 from leadflow.plans import table_jobs as J
+from leadflow.session import new_work_path
 from tests.conftest import canonical
 
 TABLES = [
@@ -16,7 +17,6 @@ TABLES = [
 PAIRS = [
     (J.crm_contact_extract, S.CRM_CONTACTS_SQL),
     (J.crm_page_records, S.CRM_PAGE_RECORDS_SQL),
-    (J.erp_customer_profile, S.ERP_PROFILE_SQL),
     (J.erp_profile_exact_orders, S.ERP_PROFILE_EXACT_ORDERS_SQL),
     (J.order_count_inflation, S.ORDER_COUNT_INFLATION_SQL),
     (J.customer_order_history, S.CUSTOMER_ORDER_HISTORY_SQL),
@@ -67,18 +67,25 @@ PAIRS = [
 ]
 
 
-def _duck(folder: str):
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con
+@pytest.fixture(scope="module")
+def views(spark, data_root):
+    """Per dataset, a connection with the tables and the ERP profile as views."""
+    connections = {}
+    for dataset in ("odd", "sf0.001"):
+        folder, profile = f"{data_root}/{dataset}", new_work_path(spark, "erp-profile")
+        J.erp_customer_profile(spark, folder).write.parquet(profile)
+        con = duckdb.connect()
+        for t in TABLES:
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+        con.execute(f"CREATE VIEW erp_customer_profile AS SELECT * FROM read_parquet('{profile.removeprefix('file:')}/*.parquet')")
+        connections[dataset] = con
+    return connections
 
 
 @pytest.mark.parametrize("dataset", ["odd", "sf0.001"])
 @pytest.mark.parametrize("job,sql", PAIRS, ids=[p[0].__name__ for p in PAIRS])
-def test_job_matches_sql(spark, data_root, dataset, job, sql):
-    folder = f"{data_root}/{dataset}"
-    df = job(spark, folder)
-    result = _duck(folder).sql(sql)
+def test_job_matches_sql(spark, data_root, views, dataset, job, sql):
+    df = job(spark, f"{data_root}/{dataset}")
+    result = views[dataset].sql(sql)
     assert df.columns == [d[0] for d in result.description]
     assert canonical(df.collect()) == canonical(result.fetchall())
