@@ -80,10 +80,10 @@ def test_incremental_stream_equals_sequential_loads(spark, data_root):
 
     streamed = LeadsTable(spark, f"stream_{uuid.uuid4().hex}")
     streamed.attach(f"{folder}/warehouse_leads.parquet")
-    landing, checkpoint = new_work_path(spark, "landing"), new_work_path(spark, "ckpt")
+    landing, checkpoint, changes = (new_work_path(spark, name) for name in ("landing", "ckpt", "changes"))
     for step in steps:
         spark.createDataFrame(step, CRM_PAGE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
-        upsert_contacts_stream(spark, landing, erp, streamed, checkpoint, as_of).awaitTermination()
+        upsert_contacts_stream(spark, landing, erp, streamed, checkpoint, changes, as_of, merge_every=1).awaitTermination()
 
     sequential = LeadsTable(spark, f"seq_{uuid.uuid4().hex}")
     sequential.attach(f"{folder}/warehouse_leads.parquet")
@@ -95,6 +95,33 @@ def test_incremental_stream_equals_sequential_loads(spark, data_root):
     assert sorted(map(tuple, streamed.read().collect()), key=repr) == sorted(map(tuple, sequential.read().collect()), key=repr)
 
 
+def test_changes_are_merged_in_groups(spark):
+    from leadflow.sources.leads_table import LeadsTable
+    from leadflow.streaming.crm_stream import merge_changes
+
+    rows = [("a@x", "1", 0), ("b@x", "2", 1), ("a@x", "3", 1), ("c@x", "4", 2), ("c@x", "4", 2), ("b@x", "5", 3)]
+    changes = spark.createDataFrame(rows, "Email string, Phone string, batch long")
+    table = LeadsTable(spark, f"merged_{uuid.uuid4().hex}")
+    merge_changes(changes.where("batch < 0"), table, merge_every=2)
+    assert not table.exists()
+    merge_changes(changes, table, merge_every=2, last_batch=1)
+    assert {(r.Email, r.Phone) for r in table.read().collect()} == {("a@x", "3"), ("b@x", "2")}
+    merge_changes(changes, table, merge_every=2)
+    assert {(r.Email, r.Phone) for r in table.read().collect()} == {("a@x", "3"), ("b@x", "5"), ("c@x", "4")}
+
+
+def test_mysql_statements_quote_names_and_insert_only_new_keys(spark):
+    from leadflow.sources.jdbc import leads_table_ddl, quoting, upsert_statements
+
+    url = "jdbc:mysql://localhost/crm"
+    quote = quoting(spark, url)
+    update, insert = upsert_statements(url, "leads", "stage", quote)
+    assert update.startswith("UPDATE leads t JOIN stage s ON t.`EmailKey` = s.`EmailKey` SET t.`FirstName` = s.`FirstName`, ")
+    assert "t.`LeadID` =" not in update and "t.`Email` =" not in update
+    assert insert.startswith("INSERT INTO leads (`LeadID`, `Email`, ") and insert.endswith("WHERE s.`LeadID` IS NOT NULL")
+    assert '"' not in leads_table_ddl("leads", quote)
+
+
 def test_rerun_changes_nothing(spark, data_root):
     from leadflow.plans.daily_job import run_leads_job
     from leadflow.sources.crm import read_crm_pages
