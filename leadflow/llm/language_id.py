@@ -16,6 +16,8 @@ _N = 4
 _POSITIONS_BITS = 20
 # A language's own n-grams are in at least this share of its documents, relative to the language that has them most.
 _OWN_SHARE = 0.3
+# Shares of a language that are sampled apart before the whole is.
+_SAMPLE_PARTS = 256
 # Odd 64-bit multipliers: one for each letter of an n-gram, one for each position in the filter.
 _LETTER_FACTORS = [np.uint64(0x9E3779B97F4A7C15 + 2 * 0x51ED270B2D * i) for i in range(_N)]
 _POSITION_FACTORS = [np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F), np.uint64(0xE7037ED1A0B428DB)]
@@ -106,16 +108,14 @@ def learn_filters(
     out; those common to several languages are in the filters of all.
     """
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull() & F.col(id_col).isNotNull())
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = (
-        known.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))
-        .withColumn("place", F.row_number().over(by_hash))
-        .where(F.col("place") <= docs_per_language)
-        .select("id")
-        .distinct()
-    )
+    # First within shares of a language, so that a frequent one never meets in one task.
+    chosen = known.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))
+    chosen = chosen.withColumn("part", F.pmod(F.hash("id"), F.lit(_SAMPLE_PARTS)))
+    for group in (("lang", "part"), ("lang",)):
+        by_hash = Window.partitionBy(*group).orderBy(F.xxhash64("id"), "id")
+        chosen = chosen.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= docs_per_language)
     sample = known.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).join(
-        F.broadcast(chosen), "id"
+        F.broadcast(chosen.select("id").distinct()), "id"
     )
 
     sizes = {r.lang: r["count"] for r in sample.groupBy("lang").count().collect()}
