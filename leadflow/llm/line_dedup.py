@@ -65,28 +65,51 @@ def patience_matches(early: list[int], late: list[int]) -> list[tuple[int, int]]
     return sorted(matches)
 
 
+def _shortest_runs(words: list[int | None], min_words: int) -> Iterator[tuple[int, int]]:
+    """(first, last) of the shortest runs with ``min_words`` words, from each line on and up to each line.
+
+    Together they cover every longer run. None ends a run.
+    """
+    start = first = total = 0
+    for last, n in enumerate(words):
+        if n is None:
+            start = first = last + 1
+            total = 0
+            continue
+        total += n
+        if start < first and total < min_words:
+            yield first - 1, last
+        while total >= min_words:
+            yield first, last
+            total -= words[first]
+            first += 1
+
+
 def common_blocks(early: list[int], late: list[int], late_words: list[int], min_words: int) -> list[int]:
     """Positions of ``late`` in blocks of at least ``min_words`` words that ``early`` holds too.
 
-    Blocks may stand in another order: what is left is aligned again until no
-    block is found.
+    Runs of lines with just enough words are aligned instead of single lines,
+    so that short common lines cannot keep a block from its place. Blocks may
+    stand in another order or repeat: what is left is aligned again until the
+    two have no run in common.
     """
-    rest: list[int | None] = list(late)
-    found: list[int] = []
-    while True:
-        block: list[tuple[int, int]] = []
-        blocks = []
-        for i, j in patience_matches(early, rest):
-            if block and (i, j) != (block[-1][0] + 1, block[-1][1] + 1):
-                blocks.append(block)
-                block = []
-            block.append((i, j))
-        new = [j for b in [*blocks, block] if sum(late_words[j] for _, j in b) >= min_words for _, j in b]
-        if not new:
-            return found
-        found += new
-        for j in new:
-            rest[j] = None
+    shared = set(early) & set(late)
+    words = {x: n for x, n in zip(late, late_words) if x in shared}
+
+    def runs(lines: list[int]) -> list[tuple[tuple[int, ...], int, int]]:
+        spans = _shortest_runs([words.get(x) for x in lines], min_words)
+        return [(tuple(lines[first : last + 1]), first, last) for first, last in spans]
+
+    held, rest = [run for run, *_ in runs(early)], runs(late)
+    found: set[int] = set()
+    while matches := patience_matches(held, [run for run, *_ in rest]):
+        aligned = {held[i] for i, _ in matches}
+        for run, first, last in rest:
+            if run in aligned:
+                found.update(range(first, last + 1))
+        held = [run for run in held if run not in aligned]
+        rest = [r for r in rest if r[0] not in aligned]
+    return sorted(found)
 
 
 def _line_runs(lines: Column, min_words: int) -> Column:

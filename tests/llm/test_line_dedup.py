@@ -28,6 +28,25 @@ def test_moved_blocks_are_found():
     assert common_blocks([1, 2, 3], [3, 9, 1], [10] * 3, 20) == []
 
 
+def test_short_common_lines_do_not_hide_a_block():
+    assert common_blocks([1, 2], [2, 1], [60, 1], 20) == [0]
+    assert common_blocks([1, 3, 1, 2], [1, 2, 3], [10] * 3, 20) == [0, 1]
+
+
+@settings(max_examples=500, deadline=None)
+@given(LINES, LINES, st.lists(st.integers(1, 25), min_size=7, max_size=7))
+def test_blocks_equal_brute_force(early, late, words):
+    expected = set()
+    for a in range(len(early)):
+        for b in range(len(late)):
+            n = 0
+            while a + n < len(early) and b + n < len(late) and early[a + n] == late[b + n]:
+                n += 1
+                if sum(words[x] for x in late[b : b + n]) >= 20:
+                    expected.update(range(b, b + n))
+    assert sorted(common_blocks(early, late, [words[x] for x in late], 20)) == sorted(expected)
+
+
 def _line(rng, n):
     return " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
 
