@@ -39,10 +39,10 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, the document with the smallest id."""
+    """Of each group of near-duplicates, the document with the smallest id; ids may be missing or repeat."""
     text_hash = F.xxhash64("text")
     groups = near_duplicates(docs.select("doc_id", text_hash.alias("text_hash"), "text"), shingle_words=3, max_bits=3)
-    kept = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("kept"))
+    kept = groups.groupBy("root_fingerprint").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("kept"))
     first = kept.select("kept.doc_id", "kept.text_hash")
     same = docs["doc_id"].eqNullSafe(first["doc_id"]) & (text_hash == first["text_hash"])
     return docs.join(first, same, "left_semi").dropDuplicates(["doc_id", "text"])

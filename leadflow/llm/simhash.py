@@ -146,7 +146,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 3, blocks: int = 4) ->
 def near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_bits: int = 3, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Every row of ``docs`` without its text, with ``fingerprint`` (long) and ``component_id``.
+    """Every row of ``docs`` without its text, with ``fingerprint``, ``root_fingerprint`` (longs) and ``component_id``.
 
     Documents are linked where their fingerprints differ in at most
     ``max_bits`` bits; ``component_id`` is the smallest id that a document
@@ -154,20 +154,26 @@ def near_duplicates(
     link is looked for, so a group of copies costs one fingerprint. Null and
     wordless texts have fingerprint 0 and are linked like any other. Rows
     without an id are labelled too, but never give a component its id, which
-    is null if none of its rows has one. Repeated rows each come back; other
-    columns pass through untouched. An empty table gives no rows.
+    is null if none of its rows has one. Where ids are missing or repeat, two
+    components can so have the same ``component_id``; ``root_fingerprint``, the
+    smallest fingerprint of the component, always tells them apart. Repeated
+    rows each come back; other columns pass through untouched. An empty table
+    gives no rows.
     """
     prints = materialize(add_fingerprints(docs, shingle_words, text_col), "fingerprints")
     first = materialize(prints.groupBy("fingerprint").agg(F.min(id_col).alias("first_id")), "distinct-fingerprints")
     roots = connected_components(fingerprint_links(first, max_bits)).withColumnRenamed("node", "fingerprint")
     linked = first.join(roots, "fingerprint")
     smallest = linked.groupBy("root").agg(F.min("first_id").alias("reached_id"))
-    reached = linked.join(smallest, "root").select("fingerprint", "reached_id")
+    reached = linked.join(smallest, "root").select("fingerprint", "root", "reached_id")
     component = first.join(reached, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("reached_id", "first_id").alias("component_id")
+        "fingerprint",
+        F.coalesce("root", "fingerprint").alias("root_fingerprint"),
+        F.coalesce("reached_id", "first_id").alias("component_id"),
     )
     # Written, so that the last join stands alone and Spark can split a fingerprint that many copies share.
-    return prints.join(materialize(component, "components"), "fingerprint").select(*prints.columns, "component_id")
+    labelled = prints.join(materialize(component, "components"), "fingerprint")
+    return labelled.select(*prints.columns, "root_fingerprint", "component_id")
 
 
 def fingerprint_text(fingerprint: str = "fingerprint"):

@@ -27,3 +27,13 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert kept[3] == {*range(40)} or kept[3] == {*range(40), 51}
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} == kept[3]
+
+
+def test_unrelated_texts_stay_whatever_their_ids(spark, tmp_path):
+    """Made-up documents: unrelated texts without an id or under one id, and a copy of each."""
+    rng = random.Random(21)
+    texts = [" ".join(f"{rng.choice(WORDS)}{rng.randrange(1000)}" for _ in range(200)) for _ in range(8)]
+    rows = [(None if i < 4 else 7, t) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows * 2, "doc_id long, text string")
+    kept = corpus_pipeline.one_of_each_group(spark, docs, str(tmp_path)).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == sorted((t, i) for i, t in rows)
