@@ -19,15 +19,16 @@ from leadflow.session import materialize
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the corpus labels; texts without letters and noise go."""
+    """Documents in a language that the corpus labels, with missing labels filled in; texts without letters and noise go."""
     found = docs.withColumn("_text", F.col("text"))
     found = identify_languages(found, learn_filters(docs), text_col="_text")
-    return found.where(is_known_language()).select(*docs.columns)
+    labelled = found.where(is_known_language()).withColumn("lang", F.coalesce("lang", "lang_pred"))
+    return labelled.select(*docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass every quality rule."""
-    return text_measures(docs).where(passes()).select(*docs.columns)
+    """Documents that pass every quality rule that their language has."""
+    return text_measures(docs).where(passes(lang_col="lang")).select(*docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

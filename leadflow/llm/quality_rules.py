@@ -15,7 +15,8 @@ _NOT_SYMBOLS = r"[^#*$%&|<>]+"
 _WINDOW = 8
 _COUNTS = "_quality_counts"
 
-# Frequent function words of English, German, French and Spanish.
+# Frequent function words of these languages: English, German, French and Spanish.
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 STOP_WORDS = (
     "a", "and", "are", "as", "at", "be", "by", "for", "from", "he", "in", "is", "it", "of", "on", "or", "that", "the",
     "this", "to", "was", "with",
@@ -149,9 +150,17 @@ def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return counted.withColumns({n: c.cast("long") for n, c in columns.items()}).drop(_COUNTS)
 
 
-def passes(rules: tuple[Rule, ...] = RULES) -> Column:
-    """Whether a row of :func:`text_measures` passes every rule."""
+def passes(rules: tuple[Rule, ...] = RULES, lang_col: str | None = None) -> Column:
+    """Whether a row of :func:`text_measures` passes every rule.
+
+    With ``lang_col``, rules on stop words hold only for texts in
+    ``STOP_WORD_LANGUAGES`` and those whose language is null: a clean text in
+    another language has none of these words.
+    """
     verdict = F.lit(True)
     for rule in rules:
-        verdict = verdict & rule.passes()
+        passed = rule.passes()
+        if lang_col and rule.numerator == "n_stop_words":
+            passed = passed | F.coalesce(~F.col(lang_col).isin(*STOP_WORD_LANGUAGES), F.lit(False))
+        verdict = verdict & passed
     return verdict

@@ -59,10 +59,10 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def documents_by_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, whether the base rules reject it, and whether all rules keep it."""
-    measured = text_measures(_table(spark, folder, "documents").select("doc_id", "text"))
+    measured = text_measures(_table(spark, folder, "documents").select("doc_id", "text", "lang"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     columns = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return measured.select(*columns, failed.alias("base_failed"), (~failed & passes()).alias("kept"))
+    return measured.select(*columns, failed.alias("base_failed"), (~failed & passes(lang_col="lang")).alias("kept"))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

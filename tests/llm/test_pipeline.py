@@ -37,3 +37,15 @@ def test_unrelated_texts_stay_whatever_their_ids(spark, tmp_path):
     docs = spark.createDataFrame(rows * 2, "doc_id long, text string")
     kept = corpus_pipeline.one_of_each_group(spark, docs, str(tmp_path)).collect()
     assert sorted((r.text, r.doc_id) for r in kept) == sorted((t, i) for i, t in rows)
+
+
+def test_clean_texts_of_every_labelled_language_stay(spark, tmp_path):
+    """Made-up Russian documents, every fifth without a label."""
+    rng = random.Random(22)
+    words = "дом река камень свет сад зима письмо рынок бумага окно лето стол город дорога весна".split()
+    text = lambda: " ".join(rng.choice(words) + rng.choice(("", "а", "ом", "у")) for _ in range(100))
+    rows = [(i, text(), "ru" if i % 5 else None) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for stage in (corpus_pipeline.known_languages, corpus_pipeline.good_quality):
+        docs = stage(spark, docs, str(tmp_path))
+    assert {(r.doc_id, r.lang) for r in docs.collect()} == {(i, "ru") for i in range(20)}

@@ -52,3 +52,12 @@ def test_verdicts(spark):
     kept = {r.name for r in text_measures(df).where(passes()).collect()}
     assert kept == {"clean", "german"}
     assert text_measures(df.limit(0)).count() == 0
+
+
+def test_stop_words_count_only_in_languages_that_have_a_list(spark):
+    russian = "Дом на холме был продан весной, и никто в деревне не знал, кто за него заплатил, почему он стоял пустым и когда туда приедут люди."
+    names = " ".join(f"item{i}" for i in range(40))
+    rows = [("russian", russian, "ru"), ("clean", CLEAN, "en"), ("names", names, "en"), ("unlabelled names", names, None)]
+    df = spark.createDataFrame(rows, "name string, text string, lang string")
+    kept = {r.name for r in text_measures(df).where(passes(lang_col="lang")).collect()}
+    assert kept == {"russian", "clean"}
