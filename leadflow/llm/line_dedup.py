@@ -85,29 +85,47 @@ def _shortest_runs(words: list[int | None], min_words: int) -> Iterator[tuple[in
             first += 1
 
 
-def common_blocks(early: list[int], late: list[int], late_words: list[int], min_words: int) -> list[int]:
+def common_blocks(
+    early: list[int | None], late: list[int | None], late_words: list[int], min_words: int
+) -> list[int]:
     """Positions of ``late`` in blocks of at least ``min_words`` words that ``early`` holds too.
 
     Runs of lines with just enough words are aligned instead of single lines,
     so that short common lines cannot keep a block from its place. Blocks may
     stand in another order or repeat: what is left is aligned again until the
     two have no run in common.
+
+    Lines without words, given as None or by their count, need not be equal
+    inside a block and go with it; next to it they go as far as ``early`` has
+    such lines there too.
     """
+    words = dict(zip(late, late_words)) | {None: 0}
     shared = set(early) & set(late)
-    words = {x: n for x, n in zip(late, late_words) if x in shared}
 
-    def runs(lines: list[int]) -> list[tuple[tuple[int, ...], int, int]]:
-        spans = _shortest_runs([words.get(x) for x in lines], min_words)
-        return [(tuple(lines[first : last + 1]), first, last) for first, last in spans]
+    def runs(lines: list[int | None]) -> list[tuple[tuple[int, ...], int, int]]:
+        places = [i for i, x in enumerate(lines) if words.get(x) != 0]
+        worded = [lines[i] for i in places]
+        spans = _shortest_runs([words[x] if x in shared else None for x in worded], min_words)
+        return [(tuple(worded[first : last + 1]), places[first], places[last]) for first, last in spans]
+
+    def wordless(lines: list[int | None], place: int, step: int) -> int:
+        """Lines without words in a row next to ``place``."""
+        n = 0
+        while 0 <= place + step * (n + 1) < len(lines) and words.get(lines[place + step * (n + 1)]) == 0:
+            n += 1
+        return n
 
-    held, rest = [run for run, *_ in runs(early)], runs(late)
+    held, rest = runs(early), runs(late)
     found: set[int] = set()
-    while matches := patience_matches(held, [run for run, *_ in rest]):
-        aligned = {held[i] for i, _ in matches}
+    while matches := patience_matches([run for run, *_ in held], [run for run, *_ in rest]):
+        aligned = {held[i][0]: held[i][1:] for i, _ in matches}
         for run, first, last in rest:
             if run in aligned:
+                before, behind = aligned[run]
+                first -= min(wordless(late, first, -1), wordless(early, before, -1))
+                last += min(wordless(late, last, 1), wordless(early, behind, 1))
                 found.update(range(first, last + 1))
-        held = [run for run in held if run not in aligned]
+        held = [r for r in held if r[0] not in aligned]
         rest = [r for r in rest if r[0] not in aligned]
     return sorted(found)
 
@@ -136,8 +154,9 @@ def remove_repeated_blocks(
 ) -> DataFrame:
     """``docs`` without the blocks of lines that a document with a smaller id holds too.
 
-    A block is a run of whole, equal lines with at least ``min_words`` words;
-    shorter common lines (headings, licence notes) stay. Adds ``n_removed``
+    A block is a run of whole, equal lines with at least ``min_words`` words,
+    whatever lines without words stand between them; shorter common lines
+    (headings, licence notes) stay. Adds ``n_removed``
     (lines removed) and ``earlier_ids`` (documents they were found in). The
     earliest holder of a block always keeps it, so no text is lost.
 
@@ -166,7 +185,8 @@ def remove_repeated_blocks(
     pairs = runs.join(earliest, "run").where("early < doc").select("doc", "early").distinct()
 
     late = sequences.select("doc", F.col("lines.hash").alias("late"), F.col("lines.n_words").alias("n_words"))
-    early = sequences.select(F.col("doc").alias("early"), F.col("lines.hash").alias("early_lines"))
+    early_lines = F.transform("lines", lambda x: F.when(x["n_words"] > 0, x["hash"]))
+    early = sequences.select(F.col("doc").alias("early"), early_lines.alias("early_lines"))
     joined = pairs.join(late, "doc").join(early, "early").select(
         "doc", F.col("early.id").alias("early_id"), "early_lines", "late", "n_words"
     )

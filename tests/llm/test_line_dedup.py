@@ -121,3 +121,10 @@ def test_block_of_words_between_empty_lines(spark):
     block = "\n\n".join(f"z{i}" for i in range(25))
     df = spark.createDataFrame([(1, f"{block}\nfirst"), (2, f"{block}\nsecond")], "doc_id long, text string")
     assert {r.doc_id: r.text for r in remove_repeated_blocks(df).collect()} == {1: f"{block}\nfirst", 2: "second"}
+
+
+def test_lines_without_words_do_not_cut_a_block(spark):
+    lines = [" ".join(f"v{i}x{k}" for k in range(8)) for i in range(10)]
+    texts = {1: "\n".join(lines), 2: "\n\n".join(lines) + "\nown", 3: "own\n" + "\n \n\t\n".join(lines)}
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in remove_repeated_blocks(df).collect()} == {1: texts[1], 2: "own", 3: "own"}
