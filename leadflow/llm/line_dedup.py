@@ -131,22 +131,30 @@ def common_blocks(
 
 
 def _line_runs(lines: Column, min_words: int) -> Column:
-    """Hashes of each line with the lines behind it, up to ``min_words`` words; wordless lines are passed over.
+    """Hashes of the shortest runs with ``min_words`` words, from each line on and up to each line.
 
-    Every line left has a word, so ``min_words`` lines always reach that number if enough text follows.
+    Lines without words are passed over. Every line left has a word, so
+    ``min_words`` lines always reach that number if enough text is there.
     """
-    lines = F.filter(lines, lambda x: x["n_words"] > 0)
-    grown = F.transform(
-        lines,
-        lambda line, i: F.aggregate(
-            F.slice(lines, i + 1, F.lit(min_words)),
-            F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("h")),
-            lambda run, x: F.when(run["n"] >= min_words, run).otherwise(
-                F.struct((run["n"] + x["n_words"]).alias("n"), F.xxhash64(run["h"], x["hash"]).alias("h"))
+
+    def grown(lines: Column) -> Column:
+        runs = F.transform(
+            lines,
+            lambda line, i: F.aggregate(
+                F.slice(lines, i + 1, F.lit(min_words)),
+                F.struct(F.lit(0).alias("n"), F.array().cast("array<bigint>").alias("run")),
+                lambda run, x: F.when(run["n"] >= min_words, run).otherwise(
+                    F.struct((run["n"] + x["n_words"]).alias("n"), F.array_append(run["run"], x["hash"]).alias("run"))
+                ),
             ),
-        ),
-    )
-    return F.array_distinct(F.transform(F.filter(grown, lambda run: run["n"] >= min_words), lambda run: run["h"]))
+        )
+        return F.transform(F.filter(runs, lambda run: run["n"] >= min_words), lambda run: run["run"])
+
+    lines = F.filter(lines, lambda x: x["n_words"] > 0)
+    # Hashed in the order of the text, so that a run found from both its ends counts once.
+    onward = F.transform(grown(lines), lambda run: F.xxhash64(run))
+    backward = F.transform(grown(F.reverse(lines)), lambda run: F.xxhash64(F.reverse(run)))
+    return F.array_union(onward, backward)
 
 
 def remove_repeated_blocks(
@@ -161,11 +169,11 @@ def remove_repeated_blocks(
     earliest holder of a block always keeps it, so no text is lost.
 
     A single line is often frequent, so it is hashed with the lines behind it
-    until ``min_words`` words are covered, which makes the hash rare. Each
-    document is paired with the earliest holder of each of its hashes; a group
-    of copies of any size so gives one pair per document, and only line hashes
-    meet. Short lines at the end of a block go only if the earliest holder of
-    what stands before them has them too.
+    until ``min_words`` words are covered, which makes the hash rare, and also
+    with the lines before it, so that short lines at the end of a block find
+    the earliest holder of that end. Each document is paired with the earliest
+    holder of each of its hashes; a group of copies of any size so gives one
+    pair per document, and only line hashes meet.
 
     A null text stays null, and an empty one stays empty; a text whose lines
     are all repeats becomes empty. Ids that repeat are told apart by their text;

@@ -128,3 +128,10 @@ def test_lines_without_words_do_not_cut_a_block(spark):
     texts = {1: "\n".join(lines), 2: "\n\n".join(lines) + "\nown", 3: "own\n" + "\n \n\t\n".join(lines)}
     df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     assert {r.doc_id: r.text for r in remove_repeated_blocks(df).collect()} == {1: texts[1], 2: "own", 3: "own"}
+
+
+def test_end_of_a_block_finds_its_own_earliest_holder(spark):
+    passage, end = " ".join(f"u{i}" for i in range(30)), "a short end\nand another"
+    texts = {1: f"{passage}\nfirst", 2: f"{passage}\n{end}", 3: f"{passage}\n{end}\nthird"}
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in remove_repeated_blocks(df).collect()} == {1: texts[1], 2: end, 3: "third"}
