@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.llm.bpe import encode_and_decode
+from leadflow.llm.fill_in_middle import fill_in_middle, restored_text
 from leadflow.llm.language_id import identify_languages, learn_filters
 from leadflow.llm.line_dedup import remove_repeated_blocks
 from leadflow.llm.packing import pack_documents
+from leadflow.llm.personal_data import KINDS, find_personal_data, span_text
 from leadflow.llm.quality_neighbours import fit_labelled_vectors, score_quality
 from leadflow.llm.quality_rules import passes, text_measures
 from leadflow.llm.simhash import fingerprint_text, near_duplicates
+from leadflow.llm.source_divergence import source_divergence
 from leadflow.llm.token_files import id_checksums, read_token_ids, write_token_ids
 from leadflow.llm.vector_search import top_products
 from leadflow.llm.warc import read_warc, write_warc
@@ -116,3 +119,32 @@ def token_file_checksums(spark: SparkSession, folder: str) -> DataFrame:
     path = new_work_path(spark, "token-ids")
     write_token_ids(_table(spark, folder, "documents"), tokenizer_spec(), path, END_ID)
     return id_checksums(read_token_ids(spark, path))
+
+
+def documents_with_middle_last(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's form and cuts for fill-in-middle training, and digests of the new and the restored text."""
+    docs = fill_in_middle(_table(spark, folder, "documents").select("doc_id", "text"), seed=7)
+    new = F.col("middle")
+    return docs.select(
+        "doc_id",
+        new["n_lines"].alias("n"),
+        new["form"].alias("form"),
+        new["prefix_chars"].alias("prefix_chars"),
+        new["middle_chars"].alias("middle_chars"),
+        F.sha2(new["text"].cast("binary"), 256).alias("output_sha256"),
+        F.sha2(restored_text(new["form"], new["text"]).cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of what fixed patterns find, and all spans with the learned ones."""
+    found = find_personal_data(_table(spark, folder, "documents").select("doc_id", "text"))
+    plain = F.filter("personal_data", lambda s: ~s["learned"])
+    counts = [F.size(F.filter(plain, lambda s: s["kind"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
+    digest = F.sha2(span_text(plain).cast("binary"), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), span_text(F.col("personal_data")).alias("spans"))
+
+
+def divergence_of_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's words are from those of the other sources of its language, and its most typical terms."""
+    return source_divergence(_table(spark, folder, "documents"))
