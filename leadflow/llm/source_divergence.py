@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,24 +18,53 @@ UNIT = 1_000_000_000
 _BLOCK_TERMS = 256
 _BLOCK_SOURCES = 32
 
-_NOT_TERM = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# Bytes of text whose terms a task counts at once.
+_TEXT_AT_ONCE = 1 << 25
+
+# UTF-8 bytes of terms: letters A to Z, which are lower-cased, and characters beyond ASCII. Others become blanks.
+_TERM_BYTES = bytes(b + 32 * (b < 97) if chr(b).isalpha() or b > 127 else 32 for b in range(256))
+
+
+def _counted_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Terms counted by (lang, source) over parts of the texts that fit into memory."""
+    for batch in batches:
+        sizes = np.cumsum(pc.binary_length(batch["text"]).to_numpy())
+        start = 0
+        while start < len(batch):
+            limit = (sizes[start - 1] if start else 0) + _TEXT_AT_ONCE
+            end = max(start + 1, int(np.searchsorted(sizes, limit, side="right")))
+            yield _count_part(batch.slice(start, end - start))
+            start = end
+
+
+def _count_part(part: pa.RecordBatch) -> pa.RecordBatch:
+    _, offsets, data = part["text"].buffers()
+    terms = pa.py_buffer((data or pa.py_buffer(b"")).to_pybytes().translate(_TERM_BYTES))
+    words = pc.ascii_split_whitespace(pa.StringArray.from_buffers(len(part), offsets, terms, offset=part["text"].offset))
+    doc, words = pc.list_parent_indices(words).to_numpy(), words.flatten()
+    doc, words = doc[pc.not_equal(words, "").to_numpy(zero_copy_only=False)], words.filter(pc.not_equal(words, ""))
+    words = words.dictionary_encode()
+    n_terms, term = max(len(words.dictionary), 1), words.indices.to_numpy().astype(np.int64)
+
+    keys, group = {}, np.empty(len(part), np.int64)
+    for i, key in enumerate(zip(part["lang"].to_pylist(), part["source"].to_pylist())):
+        group[i] = keys.setdefault(key, len(keys))
+    found, n = np.unique(group[doc] * n_terms + term, return_counts=True)
+    # Asked for counts, numpy sorts, which is faster here than its table of distinct values.
+    held, _ = np.unique(doc.astype(np.int64) * n_terms + term, return_counts=True)
+    # The same groups' terms in the same order, each counted once for a document.
+    _, docs = np.unique(group[held // n_terms] * n_terms + held % n_terms, return_counts=True)
+    langs, sources = (pa.array([key[i] for key in keys], pa.string()).take(pa.array(found // n_terms)) for i in (0, 1))
+    columns = [langs, sources, words.dictionary.take(pa.array(found % n_terms)), pa.array(n), pa.array(docs)]
+    return pa.RecordBatch.from_arrays(columns, names=["lang", "source", "term", "n", "docs"])
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
-    """(lang, source, term, n, docs): a term's occurrences in a group and the documents that hold it.
-
-    Terms are runs of letters A to Z, which are lower-cased, and characters
-    beyond ASCII. Each text's terms are sorted, so that one pass counts both
-    occurrences and documents.
-    """
-    terms = F.split(F.translate("text", _UPPER, _UPPER.lower()), _NOT_TERM)
-    placed = F.transform(F.array(F.array_sort(F.filter(terms, lambda t: t != ""))), lambda sorted_terms: F.transform(
-        sorted_terms,
-        lambda t, i: F.struct(t.alias("term"), (t != F.coalesce(F.get(sorted_terms, i - 1), F.lit(""))).cast("int").alias("first")),
-    ))[0]
-    each = docs.select("lang", "source", F.explode(placed).alias("t")).select("lang", "source", "t.*")
-    return each.groupBy("lang", "source", "term").agg(F.count("*").alias("n"), F.sum("first").alias("docs"))
+    """(lang, source, term, n, docs): a term's occurrences in a group and the documents that hold it."""
+    counted = docs.select("lang", "source", "text").mapInArrow(
+        _counted_terms, "lang string, source string, term string, n long, docs long"
+    )
+    return counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 
 
 def _share(count: Column | str, total: str = "total", terms: str = "n_terms") -> Column:
@@ -137,14 +169,18 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top_terms: int = 10)
     gives no rows.
     """
     docs = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")))
-    # Written tables, so that Spark can split a join where one source or term has most rows.
-    counts = materialize(term_counts(docs), "term-counts")
-    kept = counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("lang_count"))
-    kept = materialize(kept.where(F.col("docs") >= min_docs).drop("docs"), "kept-terms")
-    counts = materialize(counts.drop("docs").join(kept, ["lang", "term"]), "kept-counts")
+    of_term = Window.partitionBy("lang", "term")
+    counts = (
+        term_counts(docs)
+        .withColumn("lang_count", F.sum("n").over(of_term)).withColumn("docs", F.sum("docs").over(of_term))
+        .where(F.col("docs") >= min_docs).drop("docs")
+    )
+    # Written tables, so that Spark can split a join where one source has most rows.
+    counts = materialize(counts, "term-counts")
 
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    vocabulary = kept.groupBy("lang").agg(F.count("*").alias("n_terms"), F.sum("lang_count").alias("lang_total"))
+    vocabulary = counts.groupBy("lang", "term").agg(F.first("lang_count").alias("n"))
+    vocabulary = vocabulary.groupBy("lang").agg(F.count("*").alias("n_terms"), F.sum("n").alias("lang_total"))
     sources = docs.select("lang", "source").distinct()
     groups = (
         sources.join(sources.groupBy("lang").agg(F.count("*").alias("n_sources")), "lang")

@@ -2,6 +2,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+
 from leadflow.llm import source_divergence as module
 from leadflow.llm.source_divergence import source_divergence
 
@@ -59,3 +61,18 @@ def test_blocks_of_terms_and_sources_add_up(spark, monkeypatch):
     monkeypatch.setattr(module, "_BLOCK_TERMS", 20)
     monkeypatch.setattr(module, "_BLOCK_SOURCES", 4)
     _check(spark, _rows(random.Random(9), 300, 12), min_docs=3)
+
+
+def test_parts_of_a_batch_add_up(monkeypatch):
+    rows = _rows(random.Random(10), 200, 3)
+    batch = pa.table({c: [r[i] or "" for r in rows] for i, c in enumerate(("text", "lang", "source"))}).to_batches()
+    totals = []
+    for size in (1, 1000, 10**9):
+        monkeypatch.setattr(module, "_TEXT_AT_ONCE", size)
+        found = Counter()
+        parts = list(module._counted_terms(iter(batch)))
+        for r in (r for part in parts for r in part.to_pylist()):
+            found[r["lang"], r["source"], r["term"], "n"] += r["n"]
+            found[r["lang"], r["source"], r["term"], "docs"] += r["docs"]
+        totals.append((len(parts), found))
+    assert totals[0][0] > totals[1][0] > totals[2][0] == 1 and totals[0][1] == totals[1][1] == totals[2][1]
