@@ -28,6 +28,7 @@ from leadflow.plans import extract as X
 from leadflow.plans import insights as I
 from leadflow.plans import unify as U
 from leadflow.plans.daily_job import run_leads_job
+from leadflow.plans.incremental import refresh_leads, rows_where
 from leadflow.plans.load import load_leads as load_into
 from leadflow.plans.validate import validate_leads as validate_report
 from leadflow.schemas import (
@@ -52,6 +53,10 @@ from leadflow.sources.tables import ErpTables, read_table, source_or_empty
 # The pinned run time of these jobs.
 RUN_AS_OF = dt.datetime(2026, 1, 2, 0, 0, 0)
 
+# What the last run before that had seen: ERP rows modified and CRM pages fetched before these times.
+SEEN_ERP_BEFORE = dt.datetime(2024, 11, 1)
+SEEN_CRM_BEFORE = dt.datetime(2026, 1, 1, 3)
+
 # Precision of the HLL sketches behind the approximate counts: 2^21 registers,
 # a relative standard error near 0.07%.
 SKETCH_LG_K = 21
@@ -557,3 +562,15 @@ def leads_job_rerun(spark: SparkSession, folder: str) -> DataFrame:
         pass
     run_leads_job(pages, erp, table, RUN_AS_OF)
     return run_leads_job(pages, erp, table, RUN_AS_OF).target
+
+
+def changed_leads_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Leads that differ since the last run, found from the source rows that
+    came in since; the stored leads of that run are brought up to date."""
+    pages, tables = _pages(spark, folder), ErpTables.from_folder(spark, folder)
+    seen_page, seen_row = F.col("fetched_at") < F.lit(SEEN_CRM_BEFORE), F.col("ModifiedDate") < F.lit(SEEN_ERP_BEFORE)
+    last_contacts = X.crm_contact_extract(pages.where(seen_page))
+    last_profile = X.erp_customer_profile(rows_where(tables, seen_row), RUN_AS_OF)
+    table = LeadsTable(spark, f"leads_{uuid.uuid4().hex}")
+    load_into(U.unify_leads(last_contacts, last_profile, RUN_AS_OF).leads, table)
+    return refresh_leads(table, pages, tables, pages.where(~seen_page), rows_where(tables, ~seen_row), RUN_AS_OF)
