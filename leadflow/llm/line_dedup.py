@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from difflib import SequenceMatcher
 
 import pyarrow as pa
@@ -130,6 +130,11 @@ def common_blocks(
     return sorted(found)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once; an expression named inside a lambda is computed for each element."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _line_runs(lines: Column, min_words: int) -> Column:
     """Hashes of the shortest runs with ``min_words`` words, from each line on and up to each line.
 
@@ -150,11 +155,12 @@ def _line_runs(lines: Column, min_words: int) -> Column:
         )
         return F.transform(F.filter(runs, lambda run: run["n"] >= min_words), lambda run: run["run"])
 
-    lines = F.filter(lines, lambda x: x["n_words"] > 0)
     # Hashed in the order of the text, so that a run found from both its ends counts once.
-    onward = F.transform(grown(lines), lambda run: F.xxhash64(run))
-    backward = F.transform(grown(F.reverse(lines)), lambda run: F.xxhash64(F.reverse(run)))
-    return F.array_union(onward, backward)
+    onward = lambda lines: F.transform(grown(lines), lambda run: F.xxhash64(run))
+    backward = lambda lines: F.transform(grown(lines), lambda run: F.xxhash64(F.reverse(run)))
+    return _once(
+        F.filter(lines, lambda x: x["n_words"] > 0), lambda x: F.array_union(onward(x), _once(F.reverse(x), backward))
+    )
 
 
 def remove_repeated_blocks(
@@ -189,8 +195,10 @@ def remove_repeated_blocks(
     # Written, so that the joins below stand alone and Spark can split a document that most pairs hold.
     sequences = materialize(hashed.dropDuplicates(["doc"]), "line-hashes")
     runs = sequences.select("doc", F.explode(_line_runs(F.col("lines"), min_words)).alias("run"))
-    earliest = runs.groupBy("run").agg(F.min("doc").alias("early"))
-    pairs = runs.join(earliest, "run").where("early < doc").select("doc", "early").distinct()
+    # Most runs are in one document only. The others are written too, so that Spark can split one that many share.
+    shared = runs.groupBy("run").agg(F.min("doc").alias("early"), F.max("doc").alias("last")).where("early < last")
+    shared = materialize(shared.drop("last"), "shared-runs")
+    pairs = runs.join(shared, "run").where("early < doc").select("doc", "early").distinct()
 
     late = sequences.select("doc", F.col("lines.hash").alias("late"), F.col("lines.n_words").alias("n_words"))
     early_lines = F.transform("lines", lambda x: F.when(x["n_words"] > 0, x["hash"]))
@@ -218,9 +226,10 @@ def remove_repeated_blocks(
         .agg(F.flatten(F.collect_list("positions")).alias("_removed"), F.sort_array(F.collect_set("early_id")).alias("_earlier"))
         .withColumnRenamed("doc", "_doc")
     )
-    split = F.split(text_col, "\n")
-    places = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), "_removed")
-    rest = F.array_join(F.transform(places, lambda i: F.get(split, i)), "\n")
+    places = lambda split: F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("_removed"))
+    rest = _once(
+        F.split(text_col, "\n"), lambda split: F.array_join(F.transform(places(split), lambda i: F.get(split, i)), "\n")
+    )
     return (
         docs.join(removed, key == F.col("_doc"), "left")
         .withColumn("n_removed", F.coalesce(F.size(F.array_distinct("_removed")), F.lit(0)))

@@ -19,7 +19,7 @@ _BLOCK_TERMS = 256
 _BLOCK_SOURCES = 32
 
 # Bytes of text whose terms a task counts at once.
-_TEXT_AT_ONCE = 1 << 25
+_TEXT_AT_ONCE = 1 << 24
 
 # UTF-8 bytes of terms: letters A to Z, which are lower-cased, and characters beyond ASCII. Others become blanks.
 _TERM_BYTES = bytes(b + 32 * (b < 97) if chr(b).isalpha() or b > 127 else 32 for b in range(256))

@@ -1,4 +1,5 @@
 import random
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -135,3 +136,17 @@ def test_end_of_a_block_finds_its_own_earliest_holder(spark):
     texts = {1: f"{passage}\nfirst", 2: f"{passage}\n{end}", 3: f"{passage}\n{end}\nthird"}
     df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     assert {r.doc_id: r.text for r in remove_repeated_blocks(df).collect()} == {1: texts[1], 2: end, 3: "third"}
+
+
+def test_time_grows_with_the_lines_of_a_text(spark):
+    """Made-up logs: a long text and a copy whose middle differs."""
+    times = []
+    for n in (25_000, 100_000):
+        lines = [f"{i} a line of this log that has some ten words" for i in range(n)]
+        other = lines[: n // 2] + ["something else"] + lines[n // 2 :]
+        df = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(other))], "doc_id long, text string")
+        start = time.time()
+        found = {r.doc_id: (r.text, r.n_removed) for r in remove_repeated_blocks(df).collect()}
+        times.append(time.time() - start)
+        assert found == {1: ("\n".join(lines), 0), 2: ("something else", n)}
+    assert times[1] < 10 * times[0]
