@@ -111,3 +111,30 @@ def pack_documents(
     zero = F.lit(0).cast("long")
     schema = pieces.select("doc_id", "start", "length", zero.alias("sequence_id"), zero.alias("sequence_length"), zero.alias("position"))
     return dealt.groupBy("group").applyInArrow(pack, schema.schema)
+
+
+def pack_tokens(
+    docs: DataFrame,
+    capacities: tuple[int, ...] = SEQUENCE_LENGTHS,
+    cost: Callable[[int], float] = attention_cost,
+    id_col: str = "doc_id",
+    ids_col: str = "ids",
+) -> DataFrame:
+    """The packed sequences with their tokens: the rows of :func:`pack_documents`, each with the token ``ids`` of its piece.
+
+    ``ids_col`` holds a document's tokens, end mark included. The pieces of a
+    sequence, by ``position``, are what a model trains on; those of a document,
+    by ``start``, give its tokens again. Null and empty lists have no rows.
+    """
+    largest = max(capacities)
+    row = F.monotonically_increasing_id().alias("row")
+    starts = F.sequence(F.lit(0), F.size(ids_col) - 1, F.lit(largest))
+    cut = F.transform(starts, lambda i: F.struct(i.cast("long").alias("start"), F.slice(ids_col, i + 1, F.lit(largest)).alias("ids")))
+    whole = docs.where(F.size(ids_col) > 0).select(F.col(id_col).alias("doc_id"), row, F.col(ids_col))
+    pieces = materialize(whole.select("doc_id", "row", F.inline(cut)), "token-pieces")
+    keyed = pieces.withColumn("piece", F.struct("row", "start"))
+    packed = pack_documents(keyed, F.size("ids"), capacities, cost, id_col="piece").select(
+        F.col("doc_id.row").alias("row"), F.col("doc_id.start").alias("start"), "length", "sequence_id", "sequence_length", "position"
+    )
+    columns = ("doc_id", "start", "length", "sequence_id", "sequence_length", "position", "ids")
+    return pieces.join(packed, ["row", "start"]).select(*columns)

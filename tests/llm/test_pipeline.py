@@ -1,6 +1,11 @@
+import itertools
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from leadflow.llm.bpe import encode_texts
+from leadflow.llm.queries import END_ID, tokenizer_spec
 
 WORDS = "the of and in to was house river stone light garden winter letter market paper window summer table".split()
 
@@ -25,8 +30,11 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert kept[0] == kept[1] == {*range(40), 50, 51}
     assert kept[2] == {*range(40), 51}
     assert kept[3] == {*range(40)} or kept[3] == {*range(40), 51}
-    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    packed = sorted(corpus_pipeline.run(spark, str(tmp_path)).collect(), key=lambda r: (r.doc_id, r.start))
     assert {r.doc_id for r in packed} == kept[3]
+    tokens = {i: [x for r in own for x in r.ids] for i, own in itertools.groupby(packed, key=lambda r: r.doc_id)}
+    whole = encode_texts(current.select("doc_id", "text"), tokenizer_spec()).collect()
+    assert tokens == {r.doc_id: [*r.ids, END_ID] for r in whole}
 
 
 def test_unrelated_texts_stay_whatever_their_ids(spark, tmp_path):
@@ -49,3 +57,20 @@ def test_clean_texts_of_every_labelled_language_stay(spark, tmp_path):
     for stage in (corpus_pipeline.known_languages, corpus_pipeline.good_quality):
         docs = stage(spark, docs, str(tmp_path))
     assert {(r.doc_id, r.lang) for r in docs.collect()} == {(i, "ru") for i in range(20)}
+
+
+def test_other_columns_pass_all_stages(spark, tmp_path):
+    """Made-up documents, without labels, whose columns have the names of the stages' results."""
+    rng = random.Random(23)
+    text = lambda: " ".join(f"{rng.choice(WORDS)} {rng.choice(('the', 'of', 'and'))} {rng.randrange(1000)}" for _ in range(100))
+    names = ("score", "lang_pred", "n_words", "n_lines", "n_removed", "earlier_ids", "fingerprint", "component_id")
+    rows = [(i, text(), None, *(f"{name} {i}" for name in names)) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, " + ", ".join(f"{n} string" for n in names))
+    for labelled in (docs, docs.withColumn("lang", F.lit("en"))):
+        current = labelled
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            current = stage(spark, current, str(tmp_path))
+        assert sorted(current.collect()) == sorted(labelled.collect()) if labelled is not docs else current.count() == 12
+        assert current.columns == docs.columns
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
