@@ -7,36 +7,54 @@ stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadflow.llm.bpe import encode_texts
 from leadflow.llm.language_id import identify_languages, is_known_language, learn_filters
 from leadflow.llm.line_dedup import remove_repeated_blocks
-from leadflow.llm.packing import pack_documents
+from leadflow.llm.packing import pack_tokens
 from leadflow.llm.quality_rules import passes, text_measures
+from leadflow.llm.queries import END_ID, tokenizer_spec
 from leadflow.llm.simhash import near_duplicates
 from leadflow.session import materialize
 
 
+def _beside(docs: DataFrame, *columns: str) -> DataFrame:
+    """Only ``columns``, with all others of ``docs`` in one struct, where no result of a stage can overwrite them."""
+    others = [c for c in docs.columns if c not in columns]
+    return docs.select(*columns, F.struct(*(others or [F.lit(0)])).alias("_others"))
+
+
+def _restored(docs: DataFrame, columns: list[str], **changed: Column) -> DataFrame:
+    """The columns that :func:`_beside` set apart in their first order, some of them with new values."""
+    others = docs.schema["_others"].dataType.names
+    return docs.select(*(changed.get(c, F.col("_others")[c] if c in others else F.col(c)).alias(c) for c in columns))
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the corpus labels, with missing labels filled in; texts without letters and noise go."""
-    found = docs.withColumn("_text", F.col("text"))
-    found = identify_languages(found, learn_filters(docs), text_col="_text")
-    labelled = found.where(is_known_language()).withColumn("lang", F.coalesce("lang", "lang_pred"))
-    return labelled.select(*docs.columns)
+    """Documents in a language that the corpus labels, with missing labels filled in; texts without letters and noise go.
+
+    A corpus without any label teaches no language, so all its documents stay.
+    """
+    filters = learn_filters(docs)
+    if not filters.languages:
+        return docs
+    found = identify_languages(_beside(docs).withColumn("_text", F.col("_others.text")), filters, text_col="_text")
+    lang = F.coalesce(F.col("_others.lang"), F.col("lang_pred"))
+    return _restored(found.where(is_known_language()), docs.columns, lang=lang)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass every quality rule that their language has."""
-    return text_measures(docs).where(passes(lang_col="lang")).select(*docs.columns)
+    return _restored(text_measures(_beside(docs, "text", "lang")).where(passes(lang_col="lang")).select("text", "lang", "_others"), docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the blocks that an earlier one holds; those that were nothing else go."""
-    cleaned = remove_repeated_blocks(docs)
-    return cleaned.where("n_removed = 0 or trim(text) <> ''").select(
-        *(F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col(c)).alias(c) if c == "n_chars" else c for c in docs.columns)
-    )
+    cleaned = remove_repeated_blocks(_beside(docs, "doc_id", "text")).where("n_removed = 0 or trim(text) <> ''")
+    changed = {"n_chars": F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("_others.n_chars"))} if "n_chars" in docs.columns else {}
+    return _restored(cleaned, docs.columns, **changed)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +68,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each document stands in the training sequences, in characters with one end mark."""
-    return pack_documents(docs, F.length(F.coalesce("text", F.lit(""))) + 1)
+    """The training sequences: pieces of documents with their token ids and places, each document closed by an end mark."""
+    encoded = encode_texts(docs.select("doc_id", "text"), tokenizer_spec())
+    return pack_tokens(encoded.withColumn("ids", F.concat("ids", F.array(F.lit(END_ID)))))
 
 
 STAGES = [
