@@ -23,6 +23,8 @@ _NEVER = float("inf")
 _PAIR = 1 << 32
 # Entries per cache; a full cache starts anew, which costs time but changes no result.
 _CACHE_ENTRIES = 300_000
+# Longer pieces, such as embedded images, rarely repeat and would fill the memory.
+_LONGEST_CACHED = 64
 _ROWS_AT_ONCE = 500
 
 
@@ -38,16 +40,18 @@ def byte_alphabet() -> list[str]:
 
 
 class _Cache(dict):
-    """Computes what is missing and starts anew when full."""
+    """Computes what is missing and starts anew when full. Long texts are not kept."""
 
     def __init__(self, compute: Callable):
         super().__init__()
         self.compute = compute
 
     def __missing__(self, key):
-        if len(self) >= _CACHE_ENTRIES:
-            self.clear()
-        value = self[key] = self.compute(key)
+        value = self.compute(key)
+        if isinstance(key, int) or len(key) <= _LONGEST_CACHED:
+            if len(self) >= _CACHE_ENTRIES:
+                self.clear()
+            self[key] = value
         return value
 
 

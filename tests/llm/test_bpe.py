@@ -66,3 +66,11 @@ def test_empty_token_files(spark, word_bpe):
     path = new_work_path(spark, "token-files-test")
     write_token_ids(spark.createDataFrame([], "doc_id long, text string"), word_bpe, path, end_id=1)
     assert read_token_ids(spark, path).collect() == []
+
+
+def test_long_pieces_are_not_kept(word_bpe):
+    encoder = prefix_text_encoder(word_bpe)
+    before = len(encoder.piece_ids), len(encoder.word_ids)
+    for i in range(50):
+        encoder("x" * 10_000 + chr(97 + i % 26) * i)
+    assert (len(encoder.piece_ids), len(encoder.word_ids)) == before
