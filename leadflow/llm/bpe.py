@@ -172,6 +172,11 @@ class TextEncoder:
         """Ids as little-endian unsigned 32-bit integers; none for a null text."""
         return b"".join(map(self.piece_ids.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
+    def forget(self) -> None:
+        """Empties the caches, which an idle worker would otherwise hold."""
+        for cache in (self.piece_ids, self.word_ids, getattr(self.word_ids.compute, "follows", {})):
+            cache.clear()
+
 
 @lru_cache(2)
 def prefix_text_encoder(spec: str) -> TextEncoder:
@@ -186,8 +191,14 @@ def id_lists(buffers: list[bytes]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
 
 
-def _replaced(docs: DataFrame, source: str, results: dict[str, str], convert: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
-    """``docs`` with the columns ``results`` (name: type) computed from ``source`` and in its place."""
+def _replaced(
+    docs: DataFrame,
+    source: str,
+    results: dict[str, str],
+    convert: Callable[[pa.Array], list[pa.Array]],
+    done: Callable[[], None] = lambda: None,
+) -> DataFrame:
+    """``docs`` with the columns ``results`` (name: type) computed from ``source`` and in its place; ``done`` ends each task."""
     kept = [c for c in docs.columns if c not in (source, *results)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,6 +207,8 @@ def _replaced(docs: DataFrame, source: str, results: dict[str, str], convert: Ca
                 batch = whole.slice(start, _ROWS_AT_ONCE)
                 columns = [batch.column(c) for c in kept] + convert(batch.column(source))
                 yield pa.RecordBatch.from_arrays(columns, names=[*kept, *results])
+        done()
+        pa.default_memory_pool().release_unused()
 
     schema = docs.select(*kept).withColumns({name: F.lit(None).cast(kind) for name, kind in results.items()}).schema
     return docs.select(*kept, source).mapInArrow(run, schema)
@@ -213,7 +226,8 @@ def encode_texts(docs: DataFrame, spec: str, text_col: str = "text", ids_col: st
     Null and empty texts have no ids. Rows never meet, so repeated rows are
     encoded alike, and other columns pass through.
     """
-    return _replaced(docs, text_col, {ids_col: "array<int>"}, lambda texts: [_encoded(texts, spec)])
+    forget = lambda: prefix_text_encoder(spec).forget()
+    return _replaced(docs, text_col, {ids_col: "array<int>"}, lambda texts: [_encoded(texts, spec)], forget)
 
 
 @lru_cache(2)
@@ -246,4 +260,5 @@ def encode_and_decode(docs: DataFrame, spec: str, text_col: str = "text") -> Dat
         ids = _encoded(texts, spec)
         return [ids, _decoded(ids, spec)]
 
-    return _replaced(docs, text_col, {"ids": "array<int>", "decoded": "string"}, convert)
+    forget = lambda: prefix_text_encoder(spec).forget()
+    return _replaced(docs, text_col, {"ids": "array<int>", "decoded": "string"}, convert, forget)
