@@ -10,10 +10,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructType
 
 UNDETERMINED = "und"
-_FOUND = "_language_found"
 _N = 4
 _POSITIONS_BITS = 20
 # A language's own n-grams are in at least this share of its documents, relative to the language that has them most.
@@ -150,8 +148,10 @@ def learn_filters(
     return LanguageFilters.build({r.lang: np.array(r.ngrams, np.int64).view(np.uint64) for r in rows})
 
 
-def identify_languages(docs: DataFrame, filters: LanguageFilters, text_col: str = "text") -> DataFrame:
-    """Every row of ``docs`` without its text, with ``lang_pred`` and ``score``.
+def identify_languages(
+    docs: DataFrame, filters: LanguageFilters, text_col: str = "text", keep_text: bool = False
+) -> DataFrame:
+    """Every row of ``docs`` with ``lang_pred`` and ``score``, and without its text unless ``keep_text`` is set.
 
     The language is the one that has most of the text's n-grams, the first by
     name if several do; the score is the share that it has, from 0 to 1, so it
@@ -160,21 +160,22 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters, text_col: str
     0. Whole texts are read and rows never meet; other columns pass through,
     but for those with the names of the results, which are replaced.
     """
-    kept = [c for c in docs.columns if c not in (text_col, "lang_pred", "score")]
+    kept = [c for c in docs.columns if c not in ("lang_pred", "score") and (keep_text or c != text_col)]
     false_positives = filters.false_positives()
 
-    # Only texts go to Python; the other columns wait in the JVM.
-    @F.arrow_udf(StructType().add("lang_pred", StringType()).add("score", DoubleType()))
-    def identify(texts: pa.Array) -> pa.Array:
-        languages, scores = [], []
-        for text in texts:
-            shares = filters.shares(text.as_py() or "", false_positives) if filters.languages else None
-            best = int(shares.argmax()) if shares is not None else 0
-            languages.append(UNDETERMINED if shares is None else filters.languages[best])
-            scores.append(0.0 if shares is None else float(shares[best]))
-        return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
-
-    return docs.select(*kept, identify(text_col).alias(_FOUND)).select(*kept, f"{_FOUND}.lang_pred", f"{_FOUND}.score")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            languages, scores = [], []
+            for text in batch.column(text_col):
+                shares = filters.shares(text.as_py() or "", false_positives) if filters.languages else None
+                best = int(shares.argmax()) if shares is not None else 0
+                languages.append(UNDETERMINED if shares is None else filters.languages[best])
+                scores.append(0.0 if shares is None else float(shares[best]))
+            columns = [batch.column(c) for c in kept] + [pa.array(languages, pa.string()), pa.array(scores)]
+            yield pa.RecordBatch.from_arrays(columns, names=[*kept, "lang_pred", "score"])
+
+    schema = docs.select(*kept).withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
+    return docs.select(*dict.fromkeys([*kept, text_col])).mapInArrow(run, schema)
 
 
 def is_known_language(min_score: float = 0.25) -> Column:
