@@ -40,7 +40,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     filters = learn_filters(docs)
     if not filters.languages:
         return docs
-    found = identify_languages(_beside(docs).withColumn("_text", F.col("_others.text")), filters, text_col="_text")
+    found = identify_languages(_beside(docs, "text"), filters, keep_text=True)
     lang = F.coalesce(F.col("_others.lang"), F.col("lang_pred"))
     return _restored(found.where(is_known_language()), docs.columns, lang=lang)
 
