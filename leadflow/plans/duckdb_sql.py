@@ -462,3 +462,35 @@ SELECT u.Email, u.Source, CAST(coalesce(n, 0) AS BIGINT) AS order_count, last AS
        1 + 5 * r // leads AS recency, 1 + 5 * f // leads AS frequency, 1 + 5 * m // leads AS monetary
 FROM ({UNIFIED_LEADS_SQL}) u LEFT JOIN s ON s.Email = u.Email
 """
+
+ORDER_LEAD_ATTRIBUTION_SQL = f"""
+    WITH leads AS (
+        SELECT DISTINCT c.CustomerID, w.LeadID, w.Source, w.CreatedDate
+        FROM sales_customer c JOIN person_email_address e ON e.BusinessEntityID = c.PersonID
+        JOIN warehouse_leads w ON {_norm("w.Email")} = {_norm("e.EmailAddress")}
+        WHERE NOT {_is_blank("e.EmailAddress")}
+    ), ranked AS (
+        SELECT o.SalesOrderID, o.CustomerID, o.OrderDate, o.TotalDue, l.LeadID, l.Source, l.CreatedDate,
+            row_number() OVER (PARTITION BY o.SalesOrderID ORDER BY l.CreatedDate DESC NULLS LAST, l.LeadID DESC) AS place
+        FROM sales_order_header o LEFT JOIN leads l ON l.CustomerID = o.CustomerID AND l.CreatedDate <= o.OrderDate
+    )
+    SELECT SalesOrderID, CustomerID, OrderDate, TotalDue, LeadID, Source,
+        datesub('day', CreatedDate::TIMESTAMP, OrderDate::TIMESTAMP) AS days_as_lead
+    FROM ranked WHERE place = 1
+"""
+
+REORDER_CURVE_SQL = """
+    WITH days AS (
+        SELECT DISTINCT CustomerID, OrderDate::DATE AS day FROM sales_order_header WHERE OrderDate::DATE <= DATE '2026-01-01'
+    ), waits AS (
+        SELECT min(b.day) IS NOT NULL AS ended, coalesce(min(b.day), DATE '2026-01-01') - a.day AS days
+        FROM days a LEFT JOIN days b ON a.CustomerID = b.CustomerID AND a.day < b.day GROUP BY a.CustomerID, a.day
+    ), lengths AS (
+        SELECT DISTINCT days, (SELECT count(*) FROM waits w WHERE w.days >= x.days) AS at_risk,
+            (SELECT count(*) FROM waits w WHERE w.days = x.days AND w.ended) AS reordered
+        FROM waits x WHERE ended
+    )
+    SELECT days, at_risk, reordered,
+        (SELECT product(1 - y.reordered / y.at_risk) FROM lengths y WHERE y.days <= x.days) AS still_waiting
+    FROM lengths x
+"""

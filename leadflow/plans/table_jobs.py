@@ -26,6 +26,7 @@ from leadflow.operators.warehouse import assign_lead_ids as assign_ids
 from leadflow.operators.warehouse import changed_fields, match_key, max_lead_id, upsert_preview as preview
 from leadflow.plans import extract as X
 from leadflow.plans import insights as I
+from leadflow.plans import orders as O
 from leadflow.plans import unify as U
 from leadflow.plans.daily_job import run_leads_job
 from leadflow.plans.incremental import refresh_leads, rows_where
@@ -57,6 +58,9 @@ RUN_AS_OF = dt.datetime(2026, 1, 2, 0, 0, 0)
 SEEN_ERP_BEFORE = dt.datetime(2024, 11, 1)
 SEEN_CRM_BEFORE = dt.datetime(2026, 1, 1, 3)
 
+# The day on which customers were last seen waiting for their next order.
+WATCHED_UNTIL = dt.date(2026, 1, 1)
+
 # Precision of the HLL sketches behind the approximate counts: 2^21 registers,
 # a relative standard error near 0.07%.
 SKETCH_LG_K = 21
@@ -574,3 +578,15 @@ def changed_leads_feed(spark: SparkSession, folder: str) -> DataFrame:
     table = LeadsTable(spark, f"leads_{uuid.uuid4().hex}")
     load_into(U.unify_leads(last_contacts, last_profile, RUN_AS_OF).leads, table)
     return refresh_leads(table, pages, tables, pages.where(~seen_page), rows_where(tables, ~seen_row), RUN_AS_OF)
+
+
+def order_lead_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order with the stored lead through which its customer was known at that time."""
+    emails = read_table(spark, folder, "person_email_address")
+    leads = O.leads_of_customers(_warehouse(spark, folder), read_table(spark, folder, "sales_customer"), emails)
+    return O.attribute_orders(read_table(spark, folder, "sales_order_header"), leads)
+
+
+def reorder_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of customers who haven't ordered again after each number of days."""
+    return O.reorder_curve(read_table(spark, folder, "sales_order_header"), WATCHED_UNTIL)

@@ -64,6 +64,8 @@ PAIRS = [
     (J.load_supplied_columns, S.LOADED_SUPPLIED_COLUMNS_SQL),
     (J.lead_version_history, S.LEAD_VERSION_HISTORY_SQL),
     (J.lead_purchase_scores, S.LEAD_PURCHASE_SCORES_SQL),
+    (J.order_lead_attribution, S.ORDER_LEAD_ATTRIBUTION_SQL),
+    (J.reorder_curve, S.REORDER_CURVE_SQL),
 ]
 
 
