@@ -281,8 +281,10 @@ def _email_sketches(spark, folder) -> DataFrame:
 
 
 def approx_distinct_emails(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct normalised emails per source, from HLL sketches."""
-    return _email_sketches(spark, folder).select("source", F.hll_sketch_estimate("sketch").alias("distinct_emails"))
+    """Estimated distinct normalised emails per source, from HLL sketches; 0 for a source without emails."""
+    sources = spark.createDataFrame([(SOURCE_CRM,), (SOURCE_ERP,)], "source string")
+    estimate = F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0).cast("bigint"))
+    return sources.join(_email_sketches(spark, folder), "source", "left").select("source", estimate.alias("distinct_emails"))
 
 
 def approx_source_overlap(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from leadflow.operators.components import connected_components
 from leadflow.operators.history import VERSIONED_COLUMNS, read_history, record_versions, start_history
 from leadflow.operators.scoring import class_score
+from leadflow.plans import table_jobs
 from leadflow.plans.insights import field_conflicts, latest_contacts, person_groups
 from leadflow.schemas import CRM_RECORD_FIELDS, CRM_TO_LEAD, ERP_TO_LEAD, TARGET_SCHEMA
 from leadflow.session import new_work_path
@@ -89,3 +90,10 @@ def test_history_grows_by_changes_only(spark):
         ("a", "1", None, None, True), ("b", "2", None, days[0], False), ("b", None, days[0], days[1], False),
         ("b", "2", days[1], None, True), ("c", "3", days[0], None, True),
     }
+
+
+def test_a_source_without_emails_is_estimated_at_zero(spark, monkeypatch):
+    emails = spark.createDataFrame([("a@x",), ("b@x",), ("a@x",)], "Email string")
+    monkeypatch.setattr(table_jobs, "_source_emails", lambda spark, folder: (emails.limit(0), emails))
+    rows = {tuple(r) for r in table_jobs.approx_distinct_emails(spark, "").collect()}
+    assert rows == {("Salesforce", 0), ("ERP", 2)}
