@@ -124,7 +124,7 @@ def _mentions(texts: pa.Array) -> pa.Array:
         )
     return pa.array(rows, pa.list_(pa.struct(
         [("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32()), ("text", pa.string()), ("patterns", pa.list_(pa.string()))]
-    )))
+    )))
 
 
 def trusted_patterns(mentions: DataFrame, min_confidence: float = 0.8, rounds: int = 3) -> DataFrame:
@@ -196,7 +196,7 @@ def find_personal_data(
         each.where("kind is null").drop("kind").join(patterns, "pattern")
         .groupBy("number", "start", "end").agg(best.alias("kind"))
         .groupBy("number").agg(F.collect_list(F.struct("start", "kind", "end", F.lit(True).alias("learned"))).alias("learned"))
-    )
+    )
     plain = F.transform(
         F.filter("mentions", lambda m: m["kind"].isNotNull()), lambda m: F.struct(m["start"], m["kind"], m["end"], F.lit(False).alias("learned"))
     )

@@ -24,7 +24,7 @@ STOP_WORDS = (
     "au", "avec", "dans", "de", "du", "elle", "est", "et", "la", "le", "les", "ou", "par", "pas", "pour", "que", "qui",
     "sur", "un", "une",
     "al", "como", "con", "del", "el", "es", "las", "los", "no", "por", "se", "su", "una", "y",
-)
+)
 
 
 @dataclass(frozen=True)

@@ -136,14 +136,14 @@ def _pair_sums(cells: DataFrame, groups: DataFrame) -> DataFrame:
     lacking = groups.where("n_terms > 0").select(
         "*", F.lit(None).cast("string").alias("term"), F.col("base").alias("share"),
         F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("term_block"),
-    )
+    )
     columns = ("lang", "source", "term", "share", "term_block", "n_sources")
     rows = of_terms.select(*columns).unionByName(lacking.select(*columns)).withColumn("block", block)
     paired = rows.withColumn("with", F.explode(F.sequence(F.lit(0), n_columns - 1)))
     keyed = paired.select(
         "lang", "term_block", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"),
         "block", "source", "term", "share",
-    )
+    )
     products = keyed.groupBy("lang", "term_block", "low", "high").applyInArrow(
         _block_product, "lang string, source string, other string, value long, covered long"
     )
@@ -174,7 +174,7 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top_terms: int = 10)
         term_counts(docs)
         .withColumn("lang_count", F.sum("n").over(of_term)).withColumn("docs", F.sum("docs").over(of_term))
         .where(F.col("docs") >= min_docs).drop("docs")
-    )
+    )
     # Written tables, so that Spark can split a join where one source has most rows.
     counts = materialize(counts, "term-counts")
 
@@ -187,7 +187,7 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top_terms: int = 10)
         .join(totals, ["lang", "source"], "left").join(vocabulary, "lang", "left")
         .na.fill(0, ["total", "n_terms", "lang_total"])
         .withColumn("base", F.when(F.col("n_terms") > 0, _share("0")))
-    )
+    )
     groups = materialize(groups, "sources")
     cells = counts.join(groups, ["lang", "source"]).withColumn("share", _share("n"))
 
@@ -202,11 +202,11 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top_terms: int = 10)
         one.join(other, "lang").where("source <> other").join(sums, ["lang", "source", "other"], "left")
         .select("lang", "source", F.lit("pair").alias("part"), F.col("other").alias("item"),
                 F.coalesce(F.coalesce("value", F.lit(0)) + rest, F.lit(0)).alias("value"))
-    )
+    )
     terms = (
         cells.withColumn("lang_share", _share("lang_count", "lang_total")).where("share > lang_share")
         .select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), _distance("share", "lang_share").alias("value"))
-    )
+    )
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     ranked = terms.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top_terms)
     return pairs.withColumn("rank", F.row_number().over(order)).unionByName(ranked)

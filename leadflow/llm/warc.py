@@ -81,7 +81,7 @@ def page_records(
 def write_warc(
     pages: DataFrame, path: str, min_revisit_bytes: int = 100, segment_bytes: int = 32768, id_col: str = "page_id",
     url_col: str = "url", html_col: str = "html",
-) -> None:
+) -> None:
     """Writes a record for each page to gzipped archives under ``path``.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one
@@ -122,7 +122,7 @@ _FIELDS = {
     "warc_type": "WARC-Type", "record_id": "WARC-Record-ID", "digest": "WARC-Payload-Digest", "page_id": "X-Page-ID",
     "refers_to": "X-Refers-To-Page-ID", "origin": "WARC-Segment-Origin-ID", "segment": "WARC-Segment-Number",
     "total": "WARC-Segment-Total-Length",
-}
+}
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -170,7 +170,7 @@ def _reassembled(records: DataFrame) -> DataFrame:
     whole = joined.select(
         first["warc_type"].alias("warc_type"), first["page_id"].alias("page_id"), first["digest"].alias("digest"),
         F.lit(None).cast("string").alias("refers_to"), checked.alias("block"),
-    )
+    )
     return records.where("segment is null").select(*whole.columns).unionByName(whole)
 
 
@@ -192,4 +192,4 @@ def _decoded(records: DataFrame) -> DataFrame:
     return rows.select(
         number("page_id"), F.col("warc_type").alias("record_type"), F.substring_index("digest", ":", -1).alias("digest"),
         number("refers_to"), "payload",
-    )
+    )

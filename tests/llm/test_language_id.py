@@ -42,6 +42,6 @@ def test_more_than_eight_languages(spark):
     rng = random.Random(11)
     letters = "abcdefghijklmnopqrstuvwxyz"
     rows = [(i, " ".join("".join(rng.choice(letters[2 * k : 2 * k + 2]) for _ in range(5)) for _ in range(50)), f"l{k:02}")
-            for i in range(240) for k in [i % 12]]
+            for i in range(240) for k in [i % 12]]
     df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert all(r.lang == r.lang_pred for r in identify_languages(df, learn_filters(df)).collect())

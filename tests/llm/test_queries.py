@@ -9,7 +9,7 @@ ROWS = [
     (1, "Mail a.b@c.example.com or call +1 (017) 555-7713.\nIP 10.0.0.1, not 10.0.0.256.\n", "en", "s"),
     (2, "", "en", "s"), (3, None, None, None), (4, "card 4111 1111 1111 1111\né 𝒳 <M>", "de", "t"),
     (5, "𝒳é 4111-1111-1111-1111 +49 30 1234567", "de", "t"), (6, "a b c " * 30, "en", "u"),
-]
+]
 
 
 def _folder(spark, tmp_path):

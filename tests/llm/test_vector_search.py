@@ -12,7 +12,7 @@ def _expected(rows, asks, k):
         (q, rank, i, s)
         for q, v in rows.items() if asks(q)
         for rank, (s, i) in enumerate([(-s, i) for s, i in sorted((-dot(v, w), i) for i, w in rows.items() if i != q)[:k]], 1)
-    }
+    }
 
 
 def test_equals_brute_force(spark):
