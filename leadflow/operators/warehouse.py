@@ -14,11 +14,20 @@ from leadflow.schemas import LOADED_COLUMNS, TARGET_COLUMNS
 from leadflow.session import materialize
 
 
+# Column in which a bucketed target stores its match key.
+STORED_KEY = "match_key"
+
+
 def match_key(column: str = "Email") -> Column:
     """The text the target's unique key compares: the lower-cased email."""
     return F.lower(F.col(column))
 
 
+def _target_key(target: DataFrame, key: str) -> Column:
+    """The target's match key, as stored if it is: only then does Spark see that the rows are bucketed by it."""
+    return F.col(STORED_KEY) if STORED_KEY in target.columns else match_key(key)
+
+
 def dense_rank_by_key(df: DataFrame, key: str) -> DataFrame:
     """Rank the distinct values of ``key`` 1..n in ascending code-point order.
 
@@ -58,7 +67,7 @@ def max_lead_id(target: DataFrame) -> int:
 def new_keys(batch: DataFrame, target: DataFrame, key: str = "Email") -> DataFrame:
     """Batch keys with no target row of the same lower-cased key (repeats
     are kept; the ranking takes distinct values)."""
-    known = target.select(match_key(key).alias("_k"))
+    known = target.select(_target_key(target, key).alias("_k"))
     return batch.select(F.col(key), match_key(key).alias("_k")).join(known, "_k", "left_anti").select(key)
 
 
@@ -108,12 +117,14 @@ def merge_batch(
     ``default_false`` flags of inserted rows are stored as false.
     ``_action`` is insert, update, unchanged (batch rows) or keep (target
     rows the batch does not touch). One full outer join; the target is
-    shuffled once.
+    shuffled once, or not at all if it is bucketed by a stored match key,
+    which the result then has too.
     """
     loaded = list(loaded or LOADED_COLUMNS)
-    t = target.select(match_key(key).alias("_k"), F.struct(*TARGET_COLUMNS).alias("t"))
+    t = target.select(_target_key(target, key).alias("_k"), F.struct(*TARGET_COLUMNS).alias("t"))
     b = _with_new_ids(batch, new_ids, key).select("_k", F.struct(key, "LeadID", *loaded).alias("b"))
     joined = t.join(b, "_k", "full")
+    stored_key = [F.col("_k").alias(STORED_KEY)] if STORED_KEY in target.columns else []
     in_t, in_b = F.col("t").isNotNull(), F.col("b").isNotNull()
 
     def value(c: str) -> Column:
@@ -137,7 +148,7 @@ def merge_batch(
         .when(in_b, F.lit("insert"))
         .otherwise(F.lit("keep"))
     )
-    return joined.select(*[value(c).alias(c) for c in TARGET_COLUMNS], action.alias("_action"))
+    return joined.select(*[value(c).alias(c) for c in TARGET_COLUMNS], *stored_key, action.alias("_action"))
 
 
 def affected_rows(action: Column) -> Column:
