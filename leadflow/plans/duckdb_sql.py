@@ -494,3 +494,41 @@ REORDER_CURVE_SQL = """
         (SELECT product(1 - y.reordered / y.at_risk) FROM lengths y WHERE y.days <= x.days) AS still_waiting
     FROM lengths x
 """
+
+_FOLLOWED = [f for f in _RECORD_FIELDS if f not in ("Id", "LastModifiedDate")]
+_BEFORE = "OVER (PARTITION BY Id ORDER BY fetched_at, page_id, position)"
+
+CONTACT_CHANGES_SQL = f"""
+WITH o AS (
+  SELECT *, row_number() {_BEFORE} AS nth, {", ".join(f"lag({f}) {_BEFORE} AS old_{f}" for f in _FOLLOWED)}
+  FROM ({CRM_PAGE_RECORDS_SQL}) WHERE Id <> ''
+)
+""" + " UNION ALL ".join(
+    f"SELECT Id, page_id, position, '{f}' AS field, CAST(old_{f} AS VARCHAR) AS old_value, CAST({f} AS VARCHAR) AS new_value "
+    f"FROM o WHERE nth > 1 AND {f} IS DISTINCT FROM old_{f}"
+    for f in _FOLLOWED
+)
+
+_TEXT_COLUMNS = ["Email", *_LEAD_FIELDS, "Source", "SourceId"]
+_SPACE = _WS[1:-1]
+_PATTERN = (
+    f"regexp_replace(regexp_replace(regexp_replace(v, '[^0-9{_SPACE}!-/:-@\\[-`{{-~]+', 'a', 'g'), '[0-9]+', '9', 'g'), '{_WS}+', ' ', 'g')"
+)
+
+
+def _texts(table: str) -> str:
+    return " UNION ALL ".join(f"SELECT '{c}' AS c, nullif({c}, '') AS v FROM {table}" for c in _TEXT_COLUMNS)
+
+
+LEAD_DRIFT_REPORT_SQL = f"""
+WITH u AS MATERIALIZED ({UNIFIED_LEADS_SQL}),
+t AS (SELECT c, v, length(v) AS len, {_PATTERN} AS pattern, old FROM (SELECT *, true AS old FROM ({_texts("warehouse_leads")}) UNION ALL SELECT *, false FROM ({_texts("u")}))),
+s AS (SELECT c, count(*) FILTER (old) AS rb, count(*) FILTER (NOT old) AS rn, count(v) FILTER (old) AS b, count(v) FILTER (NOT old) AS n,
+      quantile_disc(len, 0.5) FILTER (old) AS lb, quantile_disc(len, 0.5) FILTER (NOT old) AS ln FROM t GROUP BY c),
+p AS (SELECT c, sum(abs(pb / b - pn / n)) / 2 AS shift
+      FROM (SELECT c, pattern, count(*) FILTER (old) AS pb, count(*) FILTER (NOT old) AS pn FROM t WHERE v IS NOT NULL GROUP BY ALL) JOIN s USING (c)
+      WHERE b > 0 AND n > 0 GROUP BY c)
+SELECT c AS column_name, b / rb AS filled_before, n / rn AS filled_now, lb AS length_before, ln AS length_now, shift AS pattern_shift,
+       abs(b / rb - n / rn) > 0.1 OR coalesce(abs(lb - ln) > 2, false) OR coalesce(shift > 0.2, false) AS drifted
+FROM s LEFT JOIN p USING (c)
+"""

@@ -182,7 +182,7 @@ def match_people(
     odds = F.col("p") / F.greatest(1 - F.col("p"), F.lit(1e-12))
     scored = compared.withColumn("pattern", pattern).join(F.broadcast(learned), "pattern").withColumn("odds", odds)
     best = scored.groupBy("left_id").agg(F.min_by("right_id", F.struct(-F.col("odds"), "right_id")).alias(person_id),
-                                         F.max("odds").alias("best"), F.sum("odds").alias("all"))
+                                         F.max("odds").alias("best"), F.sum("odds").alias("all"))
     probability = F.round(F.col("best") / (1 + F.col("all")), 6)
     found = best.select(F.col("left_id").alias(contact_id), person_id, probability.alias("probability"))
     return found.where(F.col("probability") >= min_probability)

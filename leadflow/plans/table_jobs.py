@@ -19,6 +19,7 @@ from leadflow.functions.audit import format_for_export
 from leadflow.functions.text import normalize_email
 from leadflow.operators import profile as P
 from leadflow.operators import quality as Q
+from leadflow.operators.drift import column_drift
 from leadflow.operators.history import read_history, record_versions, start_history
 from leadflow.operators.matching import common_keys, dedup_by_priority as dedup_rows, exclusive_keys, key_presence, last_per_key
 from leadflow.operators.standardize import harmonize_source
@@ -47,6 +48,7 @@ from leadflow.schemas import (
     TAGGED_COLUMNS,
 )
 from leadflow.session import materialize, new_work_path
+from leadflow.sources.bucketed_leads import BucketedLeadsTable
 from leadflow.sources.crm import contact_records, page_records, read_crm_pages
 from leadflow.sources.leads_table import LeadsTable
 from leadflow.sources.tables import ErpTables, read_table, source_or_empty
@@ -65,6 +67,9 @@ WATCHED_UNTIL = dt.date(2026, 1, 1)
 # a relative standard error near 0.07%.
 SKETCH_LG_K = 21
 
+# The fewest buckets of a bucketed Leads target.
+TARGET_BUCKETS = 16
+
 # How many sketches per source the last task of an approximate count merges.
 SKETCH_GROUPS = 32
 
@@ -480,10 +485,10 @@ def _materialized_unified(spark, folder) -> U.Unified:
     return U.unify_leads(_contacts(spark, folder), profile, RUN_AS_OF)
 
 
-def _load(spark, folder, preserve=()):
+def _load(spark, folder, preserve=(), table: LeadsTable | None = None):
     unified = _materialized_unified(spark, folder)
     skipped = unified.rejected.count()
-    table = _table_from_folder(spark, folder)
+    table = table or _table_from_folder(spark, folder)
     return load_into(unified.leads, table, records_skipped=skipped, preserve=preserve)
 
 
@@ -492,6 +497,13 @@ def upsert_leads_target(spark: SparkSession, folder: str) -> DataFrame:
     return _load(spark, folder).target
 
 
+def load_leads_in_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """The Leads target after it was put in buckets once and the unified leads were upserted there without shuffling it."""
+    table = BucketedLeadsTable(spark, f"leads_{uuid.uuid4().hex}", max(TARGET_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    table.take_over(_warehouse(spark, folder))
+    return _load(spark, folder, table=table).target
+
+
 def load_leads(spark: SparkSession, folder: str) -> DataFrame:
     """The statistics of loading the unified leads into the Leads target."""
     return _load(spark, folder).statistics
@@ -592,3 +604,8 @@ def order_lead_attribution(spark: SparkSession, folder: str) -> DataFrame:
 def reorder_curve(spark: SparkSession, folder: str) -> DataFrame:
     """The share of customers who haven't ordered again after each number of days."""
     return O.reorder_curve(read_table(spark, folder, "sales_order_header"), WATCHED_UNTIL)
+
+
+def lead_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How today's leads differ from the stored ones in each text column, for a look before they are loaded."""
+    return column_drift(_warehouse(spark, folder), _unified(spark, folder).leads, ["Email", *LEAD_FIELDS, "Source", "SourceId"])

@@ -6,6 +6,7 @@ import pytest
 from leadflow.plans import duckdb_sql as S
 from leadflow.plans import table_jobs as J
 from leadflow.session import new_work_path
+from leadflow.streaming.contact_changes import contact_changes
 from tests.conftest import canonical
 
 TABLES = [
@@ -66,6 +67,9 @@ PAIRS = [
     (J.lead_purchase_scores, S.LEAD_PURCHASE_SCORES_SQL),
     (J.order_lead_attribution, S.ORDER_LEAD_ATTRIBUTION_SQL),
     (J.reorder_curve, S.REORDER_CURVE_SQL),
+    (J.lead_drift_report, S.LEAD_DRIFT_REPORT_SQL),
+    (J.load_leads_in_buckets, S.UPSERTED_LEADS_TARGET_SQL),
+    (contact_changes, S.CONTACT_CHANGES_SQL),
 ]
 
 
