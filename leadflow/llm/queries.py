@@ -109,6 +109,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     records = read_warc(spark, path).withColumn("payload_bytes", F.length("payload").cast("long")).drop("payload")
     records = materialize(records, "warc-records")
     sizes = records.where("record_type = 'response'").groupBy("digest").agg(F.max("payload_bytes").alias("size"))
+    sizes = materialize(sizes, "payload-sizes")
     return records.join(sizes, "digest").select(
         "page_id", F.col("size").alias("payload_bytes"), F.col("digest").alias("payload_digest"), "record_type", "refers_to"
     )

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
-from collections.abc import Iterator
+import itertools
+import re
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadflow.session import materialize
+
 VERSION = b"WARC/1.1\r\n"
+# What every record of either version starts with.
+_MARK = b"WARC/1."
 _RECORD_END = b"\r\n\r\n"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -31,17 +38,26 @@ def chunked(payload: bytes, size: int) -> bytes:
     return b"".join([b"%x\r\n%b\r\n" % (len(c), c) for c in chunks]) + b"0\r\n\r\n"
 
 
-def unchunked(body: bytes) -> bytes:
-    """The payload of an HTTP body in chunked framing; chunk extensions and trailers are skipped."""
+def unchunked(body: bytes, truncated: bool = False) -> bytes:
+    """The payload of an HTTP body in chunked framing; chunk extensions and trailers are skipped.
+
+    Of a ``truncated`` body, the part that is there.
+    """
     chunks, at = [], 0
     while True:
-        end = body.index(b"\r\n", at)
+        end = body.find(b"\r\n", at)
+        if end < 0 and truncated:
+            return b"".join(chunks)
+        if end < 0:
+            raise ValueError("a chunk is missing")
         size = int(body[at:end].split(b";")[0], 16)
         if size == 0:
             return b"".join(chunks)
         chunk = body[end + 2 : end + 2 + size]
         at = end + 2 + size
-        if len(chunk) != size or body[at : at + 2] != b"\r\n":
+        if truncated and len(chunk) < size:
+            return b"".join([*chunks, chunk])
+        if not truncated and (len(chunk) != size or body[at : at + 2] != b"\r\n"):
             raise ValueError("a chunk is cut short")
         chunks.append(chunk)
         at += 2
@@ -95,6 +111,8 @@ def write_warc(
         F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), payload.alias("payload"), F.sha2(payload, 256).alias("digest")
     )
     first = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("digest").agg(F.min("page_id").alias("first_id"))
+    # Written, so that the join stands alone and Spark can split a payload that many pages share.
+    first = materialize(first, "first-payloads")
     original = F.when(F.col("page_id") != F.col("first_id"), F.col("first_id"))
     joined = rows.join(first, "digest", "left").select(
         F.monotonically_increasing_id().alias("record"), "page_id", "url", "payload", "digest", original.alias("original")
@@ -109,39 +127,93 @@ def write_warc(
     written.write.option("compression", "gzip").text(path)
 
 
-def _parsed(record: bytes) -> tuple[dict[str, str], bytes]:
-    head, _, rest = record.partition(_RECORD_END)
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n"))
-    block = rest[: int(fields["Content-Length"])]
-    if len(block) != int(fields["Content-Length"]):
-        raise ValueError(f"record {fields['WARC-Record-ID']} is cut short")
-    return fields, block
+def _head(record: bytes, end: int) -> dict[str, str]:
+    """The named fields between a record's version and ``end``, names in lower case and folded values on one line."""
+    lines = re.sub(rb"\r\n[ \t]+", b" ", record[:end]).decode("utf-8", "replace").split("\r\n")
+    named = [line.partition(":") for line in lines[1:]]
+    return {name.strip().lower(): value.strip() for name, _, value in named}
+
+
+def split_records(pieces: Iterable[tuple[str, bytes]]) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Fields and block of each record, from (file, piece) for each part of the archives between two marks.
+
+    A page may hold the mark itself. Its record is then shorter than it states,
+    and takes in the pieces that follow in the same file.
+    """
+    file, parts, size, block_start, needed, fields = None, [], 0, 0, None, {}
+
+    def whole() -> tuple[dict[str, str], bytes]:
+        if needed is None or size < needed:
+            raise ValueError(f"a record is cut short in {file}: {parts[0][:200]!r}")
+        return fields, b"".join(parts)[block_start:needed]
+
+    for origin, piece in pieces:
+        if parts and origin == file and (needed is None or size < needed):
+            parts.append(_MARK + piece)
+            size += len(_MARK) + len(piece)
+        else:
+            if parts:
+                yield whole()
+            # Nothing stands before the first mark of a file.
+            file, parts, size, needed = origin, [piece] if piece else [], len(piece), None
+        if parts and needed is None:
+            start = b"".join(parts)
+            end = start.find(_RECORD_END)
+            if end >= 0:
+                fields, block_start = _head(start, end), end + len(_RECORD_END)
+                needed = block_start + int(fields["content-length"])
+    if parts:
+        yield whole()
+
+
+def http_payload(block: bytes, truncated: bool = False) -> bytes:
+    """The body of an HTTP response, out of its chunks if its head names chunked framing."""
+    head, _, body = block.partition(_RECORD_END)
+    framed = re.search(rb"\r\ntransfer-encoding:[^\r\n]*chunked", head, re.IGNORECASE)
+    return unchunked(body, truncated) if framed else body
+
+
+def matches_digest(payload: bytes, digest: str | None) -> bool:
+    """Whether ``payload`` has the stated digest: SHA-1 or SHA-256, in hex or base 32. Others aren't checked."""
+    algorithm, _, stated = (digest or "").partition(":")
+    if algorithm.lower() not in ("sha1", "sha256"):
+        return True
+    found = hashlib.new(algorithm.lower(), payload).digest()
+    return stated.lower() in (found.hex(), base64.b32encode(found).decode().lower(), base64.b32encode(found).decode().lower().rstrip("="))
 
 
 _FIELDS = {
-    "warc_type": "WARC-Type", "record_id": "WARC-Record-ID", "digest": "WARC-Payload-Digest", "page_id": "X-Page-ID",
-    "refers_to": "X-Refers-To-Page-ID", "origin": "WARC-Segment-Origin-ID", "segment": "WARC-Segment-Number",
-    "total": "WARC-Segment-Total-Length",
+    "record_type": "warc-type", "record_id": "warc-record-id", "url": "warc-target-uri", "digest": "warc-payload-digest",
+    "content_type": "content-type", "truncated": "warc-truncated", "refers_to_record": "warc-refers-to", "page_id": "x-page-id",
+    "refers_to": "x-refers-to-page-id", "origin": "warc-segment-origin-id", "segment": "warc-segment-number",
+    "total": "warc-segment-total-length",
 }
+# The record types that hold a page or stand for one.
+_PAGE_TYPES = ("response", "resource", "conversion", "revisit", "continuation")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The responses and revisits of the archives that :func:`write_warc` wrote to ``path``.
-
-    Columns: ``page_id``, ``record_type``, ``digest`` (SHA-256 in the record),
-    ``refers_to`` (a page id) and ``payload``, null for revisits. Archives are
-    streamed record by record, never held whole. Segments are grouped by the
-    record they continue and ordered by number; a record with a missing segment
-    or another total length than stated, or whose payload doesn't match its
-    digest, fails the read.
+    """The pages in the gzipped web archives of versions 1.0 and 1.1 under ``path``, whoever wrote them.
+
+    Columns: ``record_type``, ``record_id``, ``url``, ``digest`` (as stated in
+    the record, without the algorithm), ``refers_to_record``, ``payload`` (null
+    for revisits), and ``page_id`` and ``refers_to``, the page ids that
+    :func:`write_warc` adds. Records about the crawl itself, such as requests,
+    are left out. Archives are streamed record by record, never held whole.
+    Segments are grouped by the record they continue and ordered by number; a
+    record that is cut short, lacks a segment or has another total length than
+    stated fails the read, as does a payload that doesn't match its digest. A
+    record marked as truncated gives what it has, unchecked.
     """
-    raw = spark.read.option("lineSep", VERSION.decode()).text(path).where("value <> ''").select(F.col("value").cast("binary"))
+    files = spark.read.option("lineSep", _MARK.decode()).text(path)
+    raw = files.select(F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("value"))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parsed = [_parsed(r.as_py()) for r in batch.column(0)]
-            columns = [pa.array([fields.get(f) for fields, _ in parsed], pa.string()) for f in _FIELDS.values()]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array([b for _, b in parsed], pa.binary())], names=[*_FIELDS, "block"])
+        pieces = ((f.as_py(), v.as_py()) for batch in batches for f, v in zip(*batch.columns))
+        pages = (r for r in split_records(pieces) if r[0].get("warc-type") in _PAGE_TYPES)
+        while some := list(itertools.islice(pages, 256)):
+            columns = [pa.array([fields.get(f) for fields, _ in some], pa.string()) for f in _FIELDS.values()]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array([b for _, b in some], pa.binary())], names=[*_FIELDS, "block"])
 
     records = raw.mapInArrow(parse, ", ".join(f"{c} string" for c in _FIELDS) + ", block binary")
     return _decoded(_reassembled(records))
@@ -149,7 +221,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 def _reassembled(records: DataFrame) -> DataFrame:
     """Whole records; only those in segments are shuffled."""
-    segment = F.struct(F.col("segment").cast("int").alias("number"), "block", "total", "warc_type", "page_id", "digest", "record_id")
+    head = [c for c in _FIELDS if c not in ("origin", "segment", "total")]
+    segment = F.struct(F.col("segment").cast("int").alias("number"), "block", "total", F.struct(*head).alias("head"))
     groups = (
         records.where("segment is not null")
         .groupBy(F.coalesce("origin", "record_id").alias("origin"))
@@ -166,30 +239,30 @@ def _reassembled(records: DataFrame) -> DataFrame:
     checked = F.when(complete, F.col("block")).otherwise(
         F.raise_error(F.concat(F.lit("segments are missing of record "), "origin")).cast("binary")
     )
-    first = F.element_at("s", 1)
-    whole = joined.select(
-        first["warc_type"].alias("warc_type"), first["page_id"].alias("page_id"), first["digest"].alias("digest"),
-        F.lit(None).cast("string").alias("refers_to"), checked.alias("block"),
-    )
+    whole = joined.select(F.element_at("s", 1)["head"].alias("head"), checked.alias("block")).select("head.*", "block")
     return records.where("segment is null").select(*whole.columns).unionByName(whole)
 
 
+def _payload(kind: str, content_type: str | None, truncated: str | None, digest: str | None, block: bytes) -> bytes | None:
+    if kind == "revisit":
+        return None
+    is_http = kind == "response" and (content_type or "application/http").lower().startswith("application/http")
+    payload = http_payload(block, bool(truncated)) if is_http else block
+    if not truncated and not matches_digest(payload, digest):
+        raise ValueError(f"a payload doesn't match its digest {digest}")
+    return payload
+
+
 def _decoded(records: DataFrame) -> DataFrame:
-    """Payloads out of the chunked HTTP responses, checked against their digests."""
+    """Payloads out of their HTTP responses, checked against their digests."""
+    kept = ["record_type", "record_id", "url", "digest", "refers_to_record", "page_id", "refers_to"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            payloads: list[bytes | None] = []
-            for kind, digest, block in zip(*(batch.column(c).to_pylist() for c in ("warc_type", "digest", "block"))):
-                payloads.append(unchunked(block.partition(_RECORD_END)[2]) if kind == "response" else None)
-                if kind == "response" and f"sha256:{hashlib.sha256(payloads[-1]).hexdigest()}" != digest:
-                    raise ValueError(f"a payload doesn't match its digest {digest}")
-            columns = [batch.column(c) for c in ("warc_type", "page_id", "digest", "refers_to")]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(payloads, pa.binary())], names=["warc_type", "page_id", "digest", "refers_to", "payload"])
-
-    rows = records.mapInArrow(run, "warc_type string, page_id string, digest string, refers_to string, payload binary")
-    number = lambda c: F.col(c).cast("long").alias(c)
-    return rows.select(
-        number("page_id"), F.col("warc_type").alias("record_type"), F.substring_index("digest", ":", -1).alias("digest"),
-        number("refers_to"), "payload",
-    )
+            inputs = (batch.column(c) for c in ("record_type", "content_type", "truncated", "digest", "block"))
+            payloads = [_payload(*(v.as_py() for v in row)) for row in zip(*inputs)]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(payloads, pa.binary())], names=[*kept, "payload"])
+
+    rows = records.mapInArrow(run, ", ".join(f"{c} string" for c in kept) + ", payload binary")
+    changed = {"digest": F.substring_index("digest", ":", -1), "page_id": F.col("page_id").cast("long"), "refers_to": F.col("refers_to").cast("long")}
+    return rows.withColumns(changed)
