@@ -532,3 +532,21 @@ SELECT c AS column_name, b / rb AS filled_before, n / rn AS filled_now, lb AS le
        abs(b / rb - n / rn) > 0.1 OR coalesce(abs(lb - ln) > 2, false) OR coalesce(shift > 0.2, false) AS drifted
 FROM s LEFT JOIN p USING (c)
 """
+
+PERSONAL_DATA_INDEX_SQL = f"""
+WITH p AS (SELECT DISTINCT {_norm("EmailAddress")} AS Email, BusinessEntityID AS id FROM person_email_address),
+r AS (
+  SELECT {_norm("Email")} AS Email, 'crm_contact_pages' AS table_name, page_id || ':' || position AS record FROM ({CRM_PAGE_RECORDS_SQL})
+  UNION SELECT {_norm("Email")}, 'warehouse_leads', CAST(LeadID AS VARCHAR) FROM warehouse_leads
+  UNION SELECT {_norm("EmailAddress")}, 'person_email_address', CAST(EmailAddressID AS VARCHAR) FROM person_email_address
+  UNION SELECT Email, 'person_person', CAST(id AS VARCHAR) FROM p JOIN person_person t ON t.BusinessEntityID = id
+  UNION SELECT Email, 'person_phone', id || ':' || PhoneNumberTypeID || ':' || PhoneNumber FROM p JOIN person_phone t ON t.BusinessEntityID = id
+  UNION SELECT Email, 'business_entity_address', id || ':' || AddressID || ':' || AddressTypeID FROM p JOIN business_entity_address t ON t.BusinessEntityID = id
+  UNION SELECT Email, 'person_address', CAST(a.AddressID AS VARCHAR)
+        FROM p JOIN business_entity_address t ON t.BusinessEntityID = id JOIN person_address a ON a.AddressID = t.AddressID
+  UNION SELECT Email, 'sales_customer', CAST(CustomerID AS VARCHAR) FROM p JOIN sales_customer c ON c.PersonID = id
+  UNION SELECT Email, 'sales_order_header', CAST(SalesOrderID AS VARCHAR)
+        FROM p JOIN sales_customer c ON c.PersonID = id JOIN sales_order_header o ON o.CustomerID = c.CustomerID
+)
+SELECT * FROM r WHERE coalesce(Email, '') <> ''
+"""

@@ -132,7 +132,7 @@ def person_groups(contacts: DataFrame, profile: DataFrame) -> DataFrame:
     roots = connected_components(edges).withColumnRenamed("node", "member")
     members = found.select("member").distinct().join(roots, "member", "left")
     members = materialize(members.select("member", F.coalesce("root", "member").alias("person")), "person-members")
-    sizes = members.groupBy("person").agg(F.count("*").alias("members"))
+    sizes = materialize(members.groupBy("person").agg(F.count("*").alias("members")), "person-sizes")
     return members.join(sizes, "person").select(
         "member.Source", "member.SourceId", F.col("person.SourceId").alias("person_id"), "members"
     )

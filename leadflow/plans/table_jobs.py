@@ -19,6 +19,7 @@ from leadflow.functions.audit import format_for_export
 from leadflow.functions.text import normalize_email
 from leadflow.operators import profile as P
 from leadflow.operators import quality as Q
+from leadflow.operators.dependencies import column_dependencies
 from leadflow.operators.drift import column_drift
 from leadflow.operators.history import read_history, record_versions, start_history
 from leadflow.operators.matching import common_keys, dedup_by_priority as dedup_rows, exclusive_keys, key_presence, last_per_key
@@ -32,6 +33,7 @@ from leadflow.plans import unify as U
 from leadflow.plans.daily_job import run_leads_job
 from leadflow.plans.incremental import refresh_leads, rows_where
 from leadflow.plans.load import load_leads as load_into
+from leadflow.plans.personal_records import personal_data_index as list_personal_data
 from leadflow.plans.validate import validate_leads as validate_report
 from leadflow.schemas import (
     CRM_CONTACT_SCHEMA,
@@ -609,3 +611,15 @@ def reorder_curve(spark: SparkSession, folder: str) -> DataFrame:
 def lead_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     """How today's leads differ from the stored ones in each text column, for a look before they are loaded."""
     return column_drift(_warehouse(spark, folder), _unified(spark, folder).leads, ["Email", *LEAD_FIELDS, "Source", "SourceId"])
+
+
+def profile_column_dependencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which one or two columns of the ERP profile determine which others."""
+    columns = PROFILE_SCHEMA.fieldNames()
+    described = columns[: columns.index("CustomerModifiedDate") + 1]
+    return column_dependencies(materialize(_profile(spark, folder).select(*described), "profile-columns"), described)
+
+
+def personal_data_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored row with data on the person behind an email."""
+    return list_personal_data(page_records(_pages(spark, folder)), _warehouse(spark, folder), ErpTables.from_folder(spark, folder))

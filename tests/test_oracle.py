@@ -69,6 +69,7 @@ PAIRS = [
     (J.reorder_curve, S.REORDER_CURVE_SQL),
     (J.lead_drift_report, S.LEAD_DRIFT_REPORT_SQL),
     (J.load_leads_in_buckets, S.UPSERTED_LEADS_TARGET_SQL),
+    (J.personal_data_index, S.PERSONAL_DATA_INDEX_SQL),
     (contact_changes, S.CONTACT_CHANGES_SQL),
 ]
 
