@@ -4,8 +4,10 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from leadflow.operators.dependencies import column_dependencies
+from leadflow.operators import dependencies
+from leadflow.operators.dependencies import column_dependencies, compared_together
 from leadflow.plans import table_jobs as J
 from leadflow.schemas import PROFILE_SCHEMA
 
@@ -33,6 +35,26 @@ def test_small_tables(spark, seed):
     assert len(got) == len(set(got)) and set(got) == _expected(rows, df.columns)
 
 
+@pytest.mark.parametrize("looked_at", [2, 10_000])
+def test_rare_exceptions_count(spark, monkeypatch, looked_at):
+    monkeypatch.setattr(dependencies, "TRIED_ROWS", 20)
+    monkeypatch.setattr(dependencies, "SETS_AT_ONCE", 4)
+    monkeypatch.setattr(dependencies, "MIXED_GROUPS", looked_at)
+    # The id determines b but for one of its values, and d but for four others.
+    rows = [(i // 2, i // 2 % 7 + (i == 333), "x" if i % 3 else None, i // 2 % 5 + (i in (11, 401, 501, 601)), i % 4) for i in range(800)]
+    df = spark.createDataFrame(rows, "id int, b int, c string, d int, e int")
+    got = [tuple(r) for r in column_dependencies(df, df.columns).collect()]
+    assert len(got) == len(set(got)) and set(got) == _expected(rows, df.columns)
+
+
+def test_all_rows_are_shuffled_as_few_numbers(spark):
+    values = spark.range(9).select(F.array(F.col("id").cast("string")).alias("texts"), *(F.xxhash64("id", F.lit(c)).alias(f"h{c}") for c in range(9)))
+    groups = compared_together(values, {(0, 1): set(range(2, 9)), (2,): {0, 3, 4}})
+    assert groups.columns == ["set", "group", "low", "high"] and groups.where("low != high").isEmpty()
+    plan = groups._jdf.queryExecution().optimizedPlan().toString()
+    assert "texts" not in plan and plan.count("Aggregate") == 1
+
+
 def test_table_without_rows(spark):
     df = spark.createDataFrame([], "a int, b string")
     assert {tuple(r) for r in column_dependencies(df, df.columns).collect()} == {("", "a"), ("", "b")}
