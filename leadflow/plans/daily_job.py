@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.audit import run_timestamp
 from leadflow.operators.quality import flag_breakdown
+from leadflow.operators.warehouse import STORED_KEY
 from leadflow.plans.extract import crm_contact_extract, erp_customer_profile, profile_completeness
 from leadflow.plans.load import LoadResult, load_leads
 from leadflow.plans.unify import unify_leads
 from leadflow.plans.validate import enforce, validate_leads
 from leadflow.schemas import CRM_FLAG, ERP_FLAG, PROFILE_SCHEMA
 from leadflow.session import new_work_path
+from leadflow.sources.bucketed_leads import write_in_buckets
 from leadflow.sources.leads_table import LeadsTable
 from leadflow.sources.tables import ErpTables, source_or_empty
 
@@ -45,7 +47,7 @@ class JobOutputs:
         """A side output of the run: profile, leads, rejected, quality_report,
         profile_completeness, overlap or load_statistics."""
         spark = self.load.target.sparkSession
-        return spark.read.parquet(f"{self.run_folder}/{name}")
+        return spark.read.parquet(f"{self.run_folder}/{name}").drop(STORED_KEY)
 
 
 def run_leads_job(
@@ -86,14 +88,15 @@ def run_leads_job(
     unified.rejected.observe(rejected_obs, F.count(F.lit(1)).alias("rows")).write.parquet(f"{run_folder}/rejected")
     skipped = int(rejected_obs.get["rows"] or 0)
 
-    unified.leads.write.parquet(f"{run_folder}/leads")
-    leads = spark.read.parquet(f"{run_folder}/leads")
+    # In as many buckets as a join has partitions, so that the load need not shuffle them.
+    keyed = write_in_buckets(unified.leads, int(spark.conf.get("spark.sql.shuffle.partitions")), f"{run_folder}/leads")
+    leads = keyed.drop(STORED_KEY)
     # One lead stands for one email, so its flags give the overlap without reading the sources again.
     flag_breakdown(leads, CRM_FLAG, ERP_FLAG).withColumnRenamed("both", "in_both").write.parquet(f"{run_folder}/overlap")
     validate_leads(leads).write.parquet(f"{run_folder}/quality_report")
     enforce(spark.read.parquet(f"{run_folder}/quality_report"), fail_on)
 
-    result = load_leads(leads, table, records_skipped=skipped, before_replace=before_replace)
+    result = load_leads(keyed, table, records_skipped=skipped, before_replace=before_replace)
     result.statistics.write.parquet(f"{run_folder}/load_statistics")
     if history is not None:
         verdict = spark.read.parquet(f"{run_folder}/quality_report").filter(F.col("check") == "verdict").first()

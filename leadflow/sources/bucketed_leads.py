@@ -16,6 +16,17 @@ from leadflow.schemas import TARGET_COLUMNS
 from leadflow.sources.leads_table import LeadsTable, quote_name, sql_string, target_ddl_columns
 
 
+def write_in_buckets(leads: DataFrame, buckets: int, location: str) -> DataFrame:
+    """``leads`` with their match key as stored at the fresh ``location``, in buckets of that key."""
+    # Spark writes buckets only through a table; dropping that one leaves its files.
+    name = f"leads_version_{uuid.uuid4().hex}"
+    rows = leads if STORED_KEY in leads.columns else leads.withColumn(STORED_KEY, match_key())
+    rows.write.format("parquet").bucketBy(buckets, STORED_KEY).sortBy(STORED_KEY).option("path", location).saveAsTable(name)
+    written = leads.sparkSession.table(name)
+    leads.sparkSession.sql(f"DROP TABLE {name}")
+    return written
+
+
 class BucketedLeadsTable(LeadsTable):
     """A Leads table whose versions are all written in ``buckets`` buckets.
 
@@ -50,9 +61,5 @@ class BucketedLeadsTable(LeadsTable):
         return self.spark.table(self.name)
 
     def write(self, df: DataFrame, location: str) -> None:
-        # Spark writes buckets only through a table; dropping that one leaves its files.
-        name = f"leads_version_{uuid.uuid4().hex}"
-        rows = df.select(*TARGET_COLUMNS, df[STORED_KEY] if STORED_KEY in df.columns else match_key().alias(STORED_KEY))
-        writer = rows.write.format("parquet").bucketBy(self.buckets, STORED_KEY).sortBy(STORED_KEY)
-        writer.option("path", location).saveAsTable(name)
-        self.spark.sql(f"DROP TABLE {name}")
+        stored = [STORED_KEY] if STORED_KEY in df.columns else []
+        write_in_buckets(df.select(*TARGET_COLUMNS, *stored), self.buckets, location)

@@ -7,7 +7,7 @@ from leadflow.plans import table_jobs as J
 from leadflow.plans.load import load_leads
 from leadflow.schemas import TARGET_SCHEMA
 from leadflow.session import new_work_path
-from leadflow.sources.bucketed_leads import BucketedLeadsTable
+from leadflow.sources.bucketed_leads import BucketedLeadsTable, write_in_buckets
 from tests.conftest import canonical
 
 
@@ -53,3 +53,14 @@ def test_bucketed_table_is_found_again_without_the_catalog(spark):
 def test_same_rows_as_an_unbucketed_load(spark, data_root):
     folder = f"{data_root}/sf0.001"
     assert canonical(J.load_leads_in_buckets(spark, folder).collect()) == canonical(J.upsert_leads_target(spark, folder).collect())
+
+
+def test_batch_in_buckets_is_not_shuffled_again(spark):
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    plain, ids = _batch(spark, a="1", B="2"), spark.createDataFrame([("a@x", 5)], "Email string, LeadID long")
+    bucketed = write_in_buckets(plain, n, new_work_path(spark, "leads"))
+    target = spark.createDataFrame([], TARGET_SCHEMA)
+    merged = [merge_batch(target, batch, ids, loaded=["Phone"]) for batch in (plain, bucketed)]
+    shuffles = [df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") for df in merged]
+    assert shuffles[1] == shuffles[0] - 1
+    assert canonical(merged[0].collect()) == canonical(merged[1].collect())

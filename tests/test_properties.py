@@ -38,6 +38,13 @@ def test_dense_rank_is_global_code_point_rank(spark, partitions):
     assert ranks == {k: i + 1 for i, k in enumerate(ordered)}
 
 
+def test_first_per_key_shuffles_no_column_behind_the_kept_ones(spark):
+    df = spark.createDataFrame([(1, 2, "x", "late"), (1, 2, "w", "later"), (1, 3, "a", "early")], "key int, a int, b string, c string")
+    first = first_per_key(df, "key", ["a", "b", "c"], keep=["b"])
+    assert [tuple(r) for r in first.collect()] == [(1, "w")]
+    assert "c#" not in first._jdf.queryExecution().optimizedPlan().toString().split("LogicalRDD")[0]
+
+
 def test_first_per_key_is_first_row_nulls_last(spark):
     rnd = random.Random(3)
     rows = []
