@@ -5,7 +5,7 @@ import math
 import random
 
 from leadflow.plans import person_matching as module
-from leadflow.plans.person_matching import FIELDS, learn_match_probabilities, match_people
+from leadflow.plans.person_matching import FIELDS, compare_candidates, learn_match_probabilities, match_people
 
 SYLLABLES = "an be cor da el fi gus ha in jo ka li mo nu or pe qui ro sa ti ul vi wen xa yo zed".split()
 
@@ -45,6 +45,29 @@ def test_finds_damaged_copies_and_no_strangers(spark, monkeypatch):
     assert right >= 0.97 * len(found) and right >= 0.9 * len(known)
 
 
+def test_each_pair_counts_once_and_only_counts_are_kept(spark):
+    """Most pairs meet in several blocks; a city's pairs become a few rows for each contact."""
+    rng = random.Random(13)
+    ends = ["ma", "lo", "ti"]
+    name = lambda: rng.choice([None, *(a + "x" * n + b for a in ends for b in ends for n in range(3))])
+    record = lambda i: (i, name(), name(), *(rng.choice([None, 1, 2, 3]) for _ in range(3)))
+    left, right = ([record(i) for i in range(150)] for _ in range(2))
+    two_letters = lambda text: {(0, text and text[:2]), (1, text and text[-2:])}
+
+    def candidates(a, b):
+        shared = [a[3] and a[3] == b[3], a[4] and a[4:] == b[4:], a[5] and a[5] == b[5]]
+        return any(shared) and all(two_letters(a[c]) & two_letters(b[c]) for c in (1, 2))
+
+    schema = "id long, FirstName string, LastName string, Phone long, Address long, City long"
+    found = compare_candidates(spark.createDataFrame(left, schema), spark.createDataFrame(right, schema)).collect()
+    expected = {a[0]: n for a in left if (n := sum(candidates(a, b) for b in right))}
+    totals = dict.fromkeys(expected, 0)
+    for row in found:
+        totals[row.left_id] += row.n
+    assert totals == expected
+    assert len(found) == len({(r.left_id, r.pattern) for r in found}) < sum(expected.values())
+
+
 def test_missing_fields_and_empty_tables(spark):
     persons = [(1, None, None, None, None, None), (2, "", " ", "", "", ""), (3, "Ann", "Lee", "12", "1 Elm", "York")]
     contacts = [("a", None, None, None, None, None), ("b", "Ann", "Lee", "1-2", None, None)]
