@@ -26,7 +26,7 @@ from leadflow.plans.load import LoadResult, load_leads
 from leadflow.plans.unify import unify_leads
 from leadflow.plans.validate import enforce, validate_leads
 from leadflow.schemas import CRM_FLAG, ERP_FLAG, PROFILE_SCHEMA
-from leadflow.session import new_work_path
+from leadflow.session import TABLE_COMPRESSION, new_work_path
 from leadflow.sources.bucketed_leads import write_in_buckets
 from leadflow.sources.leads_table import LeadsTable
 from leadflow.sources.tables import ErpTables, source_or_empty
@@ -79,7 +79,7 @@ def run_leads_job(
     # The profile (ten joins and a grouping) feeds four outputs; it is
     # written once and every later step reads the written rows.
     extracted = erp_customer_profile(erp, as_of) if erp else source_or_empty(spark, None, PROFILE_SCHEMA)
-    extracted.write.parquet(f"{run_folder}/profile")
+    extracted.write.parquet(f"{run_folder}/profile", compression=TABLE_COMPRESSION)
     profile = spark.read.parquet(f"{run_folder}/profile")
     profile_completeness(profile).write.parquet(f"{run_folder}/profile_completeness")
     unified = unify_leads(contacts, profile, as_of)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadflow.operators.warehouse import STORED_KEY, match_key
 from leadflow.schemas import TARGET_COLUMNS
+from leadflow.session import TABLE_COMPRESSION
 from leadflow.sources.leads_table import LeadsTable, quote_name, sql_string, target_ddl_columns
 
 
@@ -21,7 +22,8 @@ def write_in_buckets(leads: DataFrame, buckets: int, location: str) -> DataFrame
     # Spark writes buckets only through a table; dropping that one leaves its files.
     name = f"leads_version_{uuid.uuid4().hex}"
     rows = leads if STORED_KEY in leads.columns else leads.withColumn(STORED_KEY, match_key())
-    rows.write.format("parquet").bucketBy(buckets, STORED_KEY).sortBy(STORED_KEY).option("path", location).saveAsTable(name)
+    writer = rows.write.format("parquet").option("compression", TABLE_COMPRESSION).option("path", location)
+    writer.bucketBy(buckets, STORED_KEY).sortBy(STORED_KEY).saveAsTable(name)
     written = leads.sparkSession.table(name)
     leads.sparkSession.sql(f"DROP TABLE {name}")
     return written

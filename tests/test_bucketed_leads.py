@@ -6,8 +6,9 @@ from leadflow.operators.warehouse import merge_batch
 from leadflow.plans import table_jobs as J
 from leadflow.plans.load import load_leads
 from leadflow.schemas import TARGET_SCHEMA
-from leadflow.session import new_work_path
+from leadflow.session import materialize, new_work_path
 from leadflow.sources.bucketed_leads import BucketedLeadsTable, write_in_buckets
+from leadflow.sources.leads_table import LeadsTable
 from tests.conftest import canonical
 
 
@@ -64,3 +65,11 @@ def test_batch_in_buckets_is_not_shuffled_again(spark):
     shuffles = [df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") for df in merged]
     assert shuffles[1] == shuffles[0] - 1
     assert canonical(merged[0].collect()) == canonical(merged[1].collect())
+
+
+def test_stored_tables_are_packed_tightly(spark):
+    batch = _batch(spark, a="1", b="2")
+    load_leads(batch, plain := LeadsTable(spark, _name()))
+    load_leads(batch, bucketed := BucketedLeadsTable(spark, _name(), buckets=16))
+    for stored in (plain.read(), bucketed.read(), materialize(batch, "batch")):
+        assert stored.inputFiles() and all(".zstd." in f for f in stored.inputFiles())
