@@ -62,9 +62,12 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     text_hash = F.xxhash64("text")
     groups = near_duplicates(docs.select("doc_id", text_hash.alias("text_hash"), "text"), shingle_words=3, max_bits=3)
     kept = groups.groupBy("root_fingerprint").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("kept"))
-    first = kept.select("kept.doc_id", "kept.text_hash")
-    same = docs["doc_id"].eqNullSafe(first["doc_id"]) & (text_hash == first["text_hash"])
-    return docs.join(first, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    # Equal structs may hold nulls. The join and the removal of repeated rows share these keys, so texts are shuffled once.
+    key = F.struct("doc_id").alias("_id")
+    first = kept.select("kept.*").select(key, F.col("text_hash").alias("_text_hash"))
+    keyed = _beside(docs, "doc_id", "text").select(key, text_hash.alias("_text_hash"), "doc_id", "text", "_others")
+    once = keyed.join(first, ["_id", "_text_hash"], "left_semi").dropDuplicates(["_id", "_text_hash", "text"])
+    return _restored(once, docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from leadflow.session import materialize
 
@@ -113,6 +114,16 @@ def pack_documents(
     return dealt.groupBy("group").applyInArrow(pack, schema.schema)
 
 
+def _halved(tokens: Column) -> Column:
+    """The tokens in two bytes each, or null if one of them doesn't fit; :func:`_widened` is the way back."""
+    fits = (F.array_min(tokens) >= 0) & (F.array_max(tokens) < 1 << 16)
+    return F.when(fits, F.transform(tokens, lambda t: (t - (1 << 15)).cast("short")))
+
+
+def _widened(halved: Column, token_type: DataType) -> Column:
+    return F.transform(halved, lambda t: (t + F.lit(1 << 15)).cast(token_type))
+
+
 def pack_tokens(
     docs: DataFrame,
     capacities: tuple[int, ...] = SEQUENCE_LENGTHS,
@@ -125,6 +136,9 @@ def pack_tokens(
     ``ids_col`` holds a document's tokens, end mark included. The pieces of a
     sequence, by ``position``, are what a model trains on; those of a document,
     by ``start``, give its tokens again. Null and empty lists have no rows.
+
+    Tokens are shuffled once, to meet their places. Those of a vocabulary of up
+    to 65,536 take two bytes each on the way.
     """
     largest = max(capacities)
     row = F.monotonically_increasing_id().alias("row")
@@ -136,5 +150,8 @@ def pack_tokens(
     packed = pack_documents(keyed, F.size("ids"), capacities, cost, id_col="piece").select(
         F.col("doc_id.row").alias("row"), F.col("doc_id.start").alias("start"), "length", "sequence_id", "sequence_length", "position"
     )
-    columns = ("doc_id", "start", "length", "sequence_id", "sequence_length", "position", "ids")
-    return pieces.join(packed, ["row", "start"]).select(*columns)
+    halved = _halved(F.col("ids"))
+    moved = pieces.select("doc_id", "row", "start", halved.alias("halved"), F.when(halved.isNull(), F.col("ids")).alias("ids"))
+    ids = F.coalesce("ids", _widened(F.col("halved"), pieces.schema["ids"].dataType.elementType)).alias("ids")
+    columns = ("doc_id", "start", "length", "sequence_id", "sequence_length", "position")
+    return moved.join(packed, ["row", "start"]).select(*columns, ids)

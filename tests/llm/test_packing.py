@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from leadflow.llm.packing import attention_cost, best_fit, pack_documents
+from leadflow.llm.packing import attention_cost, best_fit, pack_documents, pack_tokens
 
 
 @settings(max_examples=300, deadline=None)
@@ -72,3 +72,21 @@ def test_little_waste():
     lengths = best_fit(sizes)[2]
     assert sum(lengths) < 1.02 * sum(sizes)
     assert sum(map(attention_cost, lengths)) < sum(sizes) * 1.02 * attention_cost(16384) / 16384
+
+
+def test_tokens_of_any_size_come_back(spark):
+    lists = [[0, 65535], [65536, 3], [-1, 2**31 - 1], [32767, 32768, 1] * 9000, [5, None, 7], [None], [], None]
+    for kind, more in (("int", []), ("long", [[2**40, 1]])):
+        df = spark.createDataFrame([*enumerate(lists + more)], f"doc_id long, ids array<{kind}>")
+        packed = pack_tokens(df)
+        assert packed.schema["ids"].dataType == df.schema["ids"].dataType
+        got = defaultdict(list)
+        for r in sorted(packed.collect(), key=lambda r: (r.doc_id, r.start)):
+            assert r.start == len(got[r.doc_id]) and r.length == len(r.ids)
+            got[r.doc_id] += r.ids
+        assert got == {i: x for i, x in enumerate(lists + more) if x}
+
+
+def test_tokens_are_shuffled_in_two_bytes_each(spark, shuffled_bytes):
+    df = spark.range(50).select(F.col("id").alias("doc_id"), F.sequence(F.lit(40_000), F.lit(49_999)).alias("ids"))
+    assert 2 * 50 * 10_000 < shuffled_bytes(lambda: pack_tokens(df)) < 2.2 * 50 * 10_000

@@ -74,3 +74,12 @@ def test_other_columns_pass_all_stages(spark, tmp_path):
         assert current.columns == docs.columns
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
+
+
+def test_near_duplicates_shuffle_each_text_once(spark, tmp_path, shuffled_bytes):
+    """Made-up documents of unrelated numbers."""
+    rng = random.Random(24)
+    rows = [(i, " ".join(str(rng.random()) for _ in range(2000))) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    size = sum(len(t) for _, t in rows)
+    assert size < shuffled_bytes(lambda: corpus_pipeline.one_of_each_group(spark, docs, str(tmp_path))) < 1.2 * size
